@@ -33,6 +33,8 @@ EXPOSURE_SLACK_DAYS = [2, 15, 21, 30, 45]
 # Multiples of the base unit price for expensive-purchase counts; base price 65.
 PRICE_MULTIPLES = [2, 10, 100, 1000]
 BASE_PRICE = 65.0
+# Exact money type for order-free sums that are compared for equality.
+MONEY_DECIMAL = "decimal(30,6)"
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -298,8 +300,12 @@ def chain_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_rank(loans: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    totals = history_loans(loans, cutoff).groupBy("uid").agg(F.sum("A").alias("_total"))
-    ranked = _average_rank(totals, "_total")
+    """Totals are also summed as exact decimals of micro-units, so equal totals
+    compare equal whatever order the rows are added in."""
+    totals = history_loans(loans, cutoff).groupBy("uid").agg(
+        F.sum("A").alias("_total"),
+        F.sum(F.col("A").cast(MONEY_DECIMAL)).alias("_exact"))
+    ranked = _average_rank(totals, "_exact")
     return ranked.select("uid", enc(F.col("_total")).alias("total_enc"), "rank")
 
 

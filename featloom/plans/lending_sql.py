@@ -123,9 +123,9 @@ FROM b LEFT JOIN s USING (uid)
 
 AVERAGE_RANK_SQL = f"""
 WITH {_HIST},
-t AS (SELECT uid, sum(a) AS total FROM h GROUP BY uid)
+t AS (SELECT uid, sum(a) AS total, sum(a::DECIMAL(30,6)) AS exact FROM h GROUP BY uid)
 SELECT uid, {_enc('total')} AS total_enc,
-       (rank() OVER (ORDER BY total) + (count(*) OVER (PARTITION BY total) - 1) / 2.0)::DOUBLE AS rank
+       (rank() OVER (ORDER BY exact) + (count(*) OVER (PARTITION BY exact) - 1) / 2.0)::DOUBLE AS rank
 FROM t
 """
 
