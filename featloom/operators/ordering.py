@@ -141,6 +141,9 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     plan = {}
     conds = []
     for g, total in totals.items():
+        if not total:
+            plan[g] = [None] * len(probs)
+            continue
         pos = []
         for p in probs:
             h = (total - 1) * float(p)
@@ -176,7 +179,11 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     out = {}
     for g, pos in plan.items():
         vals_g = []
-        for lo, hi, frac in pos:
+        for item in pos:
+            if item is None:
+                vals_g.append(None)
+                continue
+            lo, hi, frac = item
             a, b = value_at(g, lo), value_at(g, hi)
             vals_g.append(None if a is None or b is None else a + (b - a) * frac)
         out[g] = vals_g
