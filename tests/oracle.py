@@ -66,7 +66,8 @@ def _sort_key(row):
         elif isinstance(v, bool):
             out.append((1, 0.0, str(v)))
         elif isinstance(v, (int, float)):
-            out.append((2, float(f"{float(v):.6g}"), ""))
+            exact = isinstance(v, int) or float(v).is_integer()
+            out.append((2, float(v) if exact else float(f"{float(v):.9g}"), ""))
         else:
             out.append((3, 0.0, repr(v)))
     return out
