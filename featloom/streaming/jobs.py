@@ -99,3 +99,9 @@ def loan_chain_stream(spark: SparkSession, data_dir: str, out_path: str | None =
     run_versioned(chains, path)
     return latest(spark, path, ["uid"]).select("uid", "loan_time", "loan_amount", "plannum", "chain_no",
                                               "chain_total")
+
+
+PAGE_VIEW_DAILY_COUNTS_STREAM_SQL = """
+SELECT uid, CAST(click_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS views, count(DISTINCT pid) AS pages
+FROM page_views GROUP BY ALL
+"""
