@@ -1,31 +1,34 @@
-"""Exact nearest neighbours by a grid join with a certified radius.
-
-Points are placed on a grid over two of their coordinates (the two with the
-widest spread).  A query first looks at its own cell and the eight around it;
-the nearest point found there is exact whenever its distance is at most the
-cell width, because anything outside that block differs by more than a cell
-width in a grid coordinate.  Queries that are not settled look again at every
-cell within their current best distance (clipped to the occupied grid), and
-queries with no candidate at all take their bound from the nearest of a small
-fixed sample of reference points.  Every
-step is an equi-join on cell ids; no pair outside the searched cells is formed.
+"""Exact nearest neighbours by a grid join with a certified search block.
+
+Points are placed on a grid over their two widest coordinates; the cell edges are
+approximate quantiles of the reference points, so cells hold similar numbers
+of points even for skewed, heavy-tailed values.  A query first searches its own
+cell and the eight around it.  The best point found is exact when it is no
+farther than the nearest outer edge of the searched block, since any point
+outside the block differs by more than that in a grid coordinate.  Every other
+query takes an upper bound (its local best, or else the nearest of a small
+fixed sample of reference points) and searches exactly the block of cells that
+the bound can reach.  Both passes are equi-joins on cell ids; no pair outside
+the searched cells is formed.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featloom.operators.ordering import bin_by_edges
+
 # Expected reference points per grid cell.
 POINTS_PER_CELL = 32
 # Reference points probed to bound queries with no candidate near them.
 SAMPLE_POINTS = 64
+_INF = float("inf")
 
 
-def _sq_dist(cols: Sequence[str]) -> F.Column:
+def _sq_dist(cols: Sequence[str]) -> Column:
     return sum(((F.col(f"q_{c}") - F.col(f"r_{c}")) ** 2 for c in cols), F.lit(0.0))
 
 
@@ -33,55 +36,66 @@ def nearest(queries: DataFrame, refs: DataFrame, id_col: str, cols: Sequence[str
             payload: Sequence[str] = ()) -> DataFrame:
     """For each query row: the reference row at least Euclidean distance over
     ``cols`` (ties by smaller id).  Returns (id, neighbor_id, payload.., distance)."""
-    stats = refs.agg(*[F.stddev_pop(c).alias(f"s_{c}") for c in cols],
-                     *[F.percentile_approx(c, [0.02, 0.98]).alias(f"q_{c}") for c in cols],
-                     F.count(F.lit(1)).alias("n")).first()
-    n = stats["n"]
+    n = refs.count()
     if not n:
         return queries.select(F.col(id_col), *[F.lit(None).alias(x) for x in ("neighbor_id", *payload, "distance")])
-    gx, gy = sorted(cols, key=lambda c: -(stats[f"s_{c}"] or 0.0))[:2]
-    cells_per_axis = max(1.0, math.sqrt(n / POINTS_PER_CELL))
-    span = max((stats[f"q_{gx}"][1] - stats[f"q_{gx}"][0]), (stats[f"q_{gy}"][1] - stats[f"q_{gy}"][0]), 1e-9)
-    w = span / cells_per_axis
-
-    def cell(c):
-        return F.floor(F.col(c) / F.lit(w)).cast("long")
+    per_axis = max(1, int((n / POINTS_PER_CELL) ** 0.5))
+    probs = [i / per_axis for i in range(1, per_axis)]
+    st = refs.agg(*[F.percentile_approx(c, probs, 10000).alias(c) for c in cols] if probs else [F.lit(1)],
+                  *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols]).first()
+    edges = {c: sorted(set(st[c])) if probs else [] for c in cols}
+    # grid the two widest coordinates: they dominate distances, so they prune most
+    gx, gy = sorted(cols, key=lambda c: -(st[f"_s_{c}"] or 0.0))[:2]
+    ex, ey = edges[gx], edges[gy]
+    # lower edge of cell i is E[i - 1], upper edge E[i]; outside the edges: +-inf
+    lo_x = F.array(*[F.lit(v) for v in [-_INF] + ex])
+    hi_x = F.array(*[F.lit(v) for v in ex + [_INF]])
+    lo_y = F.array(*[F.lit(v) for v in [-_INF] + ey])
+    hi_y = F.array(*[F.lit(v) for v in ey + [_INF]])
+    mx, my = len(ex), len(ey)
 
     r = refs.select(F.col(id_col).alias("neighbor_id"), *[F.col(p).alias(f"n_{p}") for p in payload],
-                    *[F.col(c).alias(f"r_{c}") for c in cols], cell(gx).alias("cx"), cell(gy).alias("cy")).cache()
-    bounds = r.agg(F.min("cx"), F.max("cx"), F.min("cy"), F.max("cy")).first()
+                    *[F.col(c).alias(f"r_{c}") for c in cols],
+                    bin_by_edges(F.col(gx), ex).alias("cx"), bin_by_edges(F.col(gy), ey).alias("cy"))
     q = queries.select(F.col(id_col).alias("qid"), *[F.col(c).alias(f"q_{c}") for c in cols],
-                       cell(gx).alias("qx"), cell(gy).alias("qy"))
-
-    def search(qs: DataFrame, radius_cells: F.Column) -> DataFrame:
-        cx, cy = F.col("qx"), F.col("qy")
-        lo_x = F.greatest(cx - radius_cells, F.lit(bounds[0]))
-        hi_x = F.least(cx + radius_cells, F.lit(bounds[1]))
-        lo_y = F.greatest(cy - radius_cells, F.lit(bounds[2]))
-        hi_y = F.least(cy + radius_cells, F.lit(bounds[3]))
-        ex = (qs.withColumn("cx", F.explode(F.when(lo_x <= hi_x, F.sequence(lo_x, hi_x)).otherwise(F.array())))
-              .withColumn("cy", F.explode(F.when(lo_y <= hi_y, F.sequence(lo_y, hi_y)).otherwise(F.array()))))
-        j = ex.join(r, ["cx", "cy"])
-        best = j.groupBy("qid").agg(F.min(F.struct(_sq_dist(cols).alias("d2"), "neighbor_id",
+                       bin_by_edges(F.col(gx), ex).alias("qx"), bin_by_edges(F.col(gy), ey).alias("qy"))
+
+    def search(qs: DataFrame, x0: Column, x1: Column, y0: Column, y1: Column) -> DataFrame:
+        blk = (qs.withColumn("cx", F.explode(F.sequence(F.greatest(x0, F.lit(0)), F.least(x1, F.lit(mx)))))
+               .withColumn("cy", F.explode(F.sequence(F.greatest(y0, F.lit(0)), F.least(y1, F.lit(my))))))
+        j = blk.join(r, ["cx", "cy"])
+        return j.groupBy("qid").agg(F.min(F.struct(_sq_dist(cols).alias("d2"), "neighbor_id",
                                                    *[F.col(f"n_{p}") for p in payload])).alias("b"))
-        return best
-
-    first = search(q, F.lit(1))
-    done = first.where(F.col("b.d2") <= F.lit(w * w))
-    # unsettled queries: a bound from the local candidate, or else from the
-    # nearest of a small fixed sample of reference points (a literal array)
-    sample = r.orderBy(F.xxhash64("neighbor_id")).limit(SAMPLE_POINTS).select(
-        *[f"r_{c}" for c in cols]).collect()
+
+    def clear(x0: Column, x1: Column, y0: Column, y1: Column) -> Column:
+        """Distance from the query to the nearest outer edge of a block of cells."""
+        qx, qy = F.col(f"q_{gx}"), F.col(f"q_{gy}")
+
+        def at(arr: Column, i: Column, last: int) -> Column:
+            return F.element_at(arr, F.least(F.greatest(i, F.lit(0)), F.lit(last)) + 1)
+
+        return F.least(qx - at(lo_x, x0, mx), at(hi_x, x1, mx) - qx, qy - at(lo_y, y0, my), at(hi_y, y1, my) - qy)
+
+    qx, qy = F.col("qx"), F.col("qy")
+    first = search(q, qx - 1, qx + 1, qy - 1, qy + 1)
+    scored = q.join(first, "qid", "left").withColumn(
+        "_clear", clear(qx - 1, qx + 1, qy - 1, qy + 1))
+    # strictly inside, so a point at the same distance outside the block cannot exist
+    done = scored.where(F.col("b").isNotNull() & (F.sqrt(F.col("b.d2")) < F.col("_clear"))).select("qid", "b")
+    sample = r.orderBy(F.xxhash64("neighbor_id")).limit(SAMPLE_POINTS).select(*[f"r_{c}" for c in cols]).collect()
     probe = F.array(*[F.array(*[F.lit(float(row[f"r_{c}"])) for c in cols]) for row in sample])
     probe_d2 = F.array_min(F.transform(probe, lambda p: sum(
         ((F.col(f"q_{c}") - p[i]) ** 2 for i, c in enumerate(cols)), F.lit(0.0))))
-    pending = (q.join(first, "qid", "left").where(F.col("b").isNull() | (F.col("b.d2") > F.lit(w * w)))
-               .withColumn("_ub", F.coalesce(F.col("b.d2"), probe_d2))
-               .withColumn("_rc", F.ceil(F.sqrt(F.col("_ub")) / F.lit(w)).cast("long")).drop("b", "_ub"))
-    results = [done, search(pending, F.col("_rc"))]
-    out = results[0]
-    for part in results[1:]:
-        out = out.unionByName(part)
+    bound = F.sqrt(F.coalesce(F.col("b.d2"), probe_d2))
+    pending = (scored.where(F.col("b").isNull() | (F.sqrt(F.col("b.d2")) >= F.col("_clear")))
+               .withColumn("_d", bound)
+               .withColumn("_x0", bin_by_edges(F.col(f"q_{gx}") - F.col("_d"), ex))
+               .withColumn("_x1", bin_by_edges(F.col(f"q_{gx}") + F.col("_d"), ex))
+               .withColumn("_y0", bin_by_edges(F.col(f"q_{gy}") - F.col("_d"), ey))
+               .withColumn("_y1", bin_by_edges(F.col(f"q_{gy}") + F.col("_d"), ey))
+               .drop("b", "_clear"))
+    second = search(pending, F.col("_x0"), F.col("_x1"), F.col("_y0"), F.col("_y1"))
+    out = done.unionByName(second)
     return out.select(F.col("qid").alias(id_col), F.col("b.neighbor_id").alias("neighbor_id"),
                       *[F.col(f"b.n_{p}").alias(p) for p in payload],
                       F.sqrt(F.col("b.d2")).alias("distance"))
