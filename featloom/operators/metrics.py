@@ -68,3 +68,19 @@ def log_loss(p: Column, y: Column, eps: float = 1e-15) -> Column:
     """Per-row log loss of probability p for label y, p clipped to [eps, 1 - eps]."""
     q = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
     return -(y * F.log(q) + (F.lit(1) - y) * F.log(F.lit(1.0) - q))
+
+
+def classification_summary(scored: DataFrame, threshold: float = 0.5, score: str = "score",
+                           label: str = "label") -> DataFrame:
+    """Accuracy, precision, recall and F1 at a threshold, and log loss, in one aggregate."""
+    y = F.col(label).cast("double")
+    pred = F.col(score) >= threshold
+    m = scored.agg(F.avg((pred.cast("int") == F.col(label)).cast("double")).alias("accuracy"),
+                   F.count_if(pred & (F.col(label) == 1)).alias("tp"),
+                   F.count_if(pred).alias("pp"), F.count_if(F.col(label) == 1).alias("ap"),
+                   F.avg(log_loss(F.col(score), y)).alias("logloss"))
+    precision = F.try_divide(F.col("tp").cast("double"), F.col("pp"))
+    recall = F.try_divide(F.col("tp").cast("double"), F.col("ap"))
+    f1 = F.try_divide(2 * precision * recall, precision + recall)
+    return m.select("accuracy", precision.alias("precision"), recall.alias("recall"),
+                    f1.alias("f1"), "logloss")

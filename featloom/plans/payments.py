@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.functions.hashing import unit_hash
-from featloom.operators.metrics import log_loss, roc_points, sigmoid, tpr_at_fpr_levels
 from featloom.operators.ordering import bin_by_edges, decile_edges, exact_quantiles, row_positions
 from featloom.session import configure
 from featloom.sources.tables import read_table
@@ -45,12 +44,6 @@ def clean(c: Column) -> Column:
     return F.when(F.isnan(c), None).otherwise(c)
 
 
-def stand_in_score(df: DataFrame) -> DataFrame:
-    """Labelled payments scored by the logistic of f1 (0 when f1 is missing)."""
-    return labelled(df).select("event_id", "label",
-                               F.coalesce(sigmoid(F.col("f1")), F.lit(0.0)).alias("score"))
-
-
 # ---------------------------------------------------------------- cleaning
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,15 +250,12 @@ def quantile_bin_rates(spark: SparkSession, data_dir: str, col: str = "f2") -> D
                       (F.col("neg") / F.lit((tot["tn"] or 0) + 1.0)).alias("share_neg"))
 
 
-def prediction_dependence(spark: SparkSession, data_dir: str,
-                          outputs=("f1", "f4", "f7", "f10")) -> DataFrame:
-    """Normalised mutual information between decile bins of model outputs."""
-    df = payments(spark, data_dir)
-    rows = df.where(F.lit(True) if not outputs else
-                    F.expr(" AND ".join(f"{c} IS NOT NULL" for c in outputs)))
-    names = [f"s{i + 1}" for i in range(len(outputs))]
-    binned = rows.select(*[bin_by_edges(F.col(c), decile_edges(rows, c).get((), [])).alias(nm)
-                           for c, nm in zip(outputs, names)])
+def prediction_dependence(df: DataFrame, names: list[str]) -> DataFrame:
+    """Normalised mutual information I(a; b) / sqrt(H(a) H(b)) between decile bins
+    of each pair of score columns (rows where all are present); null when an
+    entropy is 0."""
+    rows = df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in names)))
+    binned = rows.select(*[bin_by_edges(F.col(c), decile_edges(rows, c).get((), [])).alias(c) for c in names])
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
     joint = binned.select(F.explode(F.array(*[
         F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y"))
@@ -350,65 +340,42 @@ def match_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("event_id", "stratum"))
 
 
-# ---------------------------------------------------------------- scores, blends
-
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC points of the stand-in score with the area under the curve."""
-    return roc_points(stand_in_score(payments(spark, data_dir)))
-
-
-def tpr_at_fpr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted true-positive rate at false-positive levels 0.001, 0.005 and 0.1."""
-    return tpr_at_fpr_levels(roc_points(stand_in_score(payments(spark, data_dir))))
+# ---------------------------------------------------------------- votes, blends
 
-
-def classification_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Accuracy, precision, recall, F1 at the threshold and log loss of the stand-in score."""
-    s = stand_in_score(payments(spark, data_dir))
-    y = F.col("label").cast("double")
-    pred = F.col("score") >= threshold
-    m = s.agg(F.avg((pred.cast("int") == F.col("label")).cast("double")).alias("accuracy"),
-              F.count_if(pred & (F.col("label") == 1)).alias("tp"),
-              F.count_if(pred).alias("pp"), F.count_if(F.col("label") == 1).alias("ap"),
-              F.avg(log_loss(F.col("score"), y)).alias("logloss"))
-    precision = F.try_divide(F.col("tp").cast("double"), F.col("pp"))
-    recall = F.try_divide(F.col("tp").cast("double"), F.col("ap"))
-    f1 = F.try_divide(2 * precision * recall, precision + recall)
-    return m.select("accuracy", precision.alias("precision"), recall.alias("recall"),
-                    f1.alias("f1"), "logloss")
-
-
-def agreeing_vote(spark: SparkSession, data_dir: str, cols=("f1", "f4", "f7", "f10")) -> DataFrame:
-    """Soft vote over model scores; the score is the mean of the agreeing ones."""
-    df = payments(spark, data_dir)
+def agreeing_vote(df: DataFrame, key: str, probs: list[str]) -> DataFrame:
+    """Soft vote over model probabilities (missing ones skipped): class 1 when
+    their mean exceeds 0.5; the score is the mean of the probabilities on the
+    chosen side.  Rows with no probability are dropped."""
     s = F.col("_s")
     mean = F.aggregate(s, F.lit(0.0), lambda a, x: a + x) / F.size(s)
     cls = F.when(mean > 0.5, 1).otherwise(0)
     side = F.when(cls == 1, F.filter(s, lambda x: x > 0.5)).otherwise(F.filter(s, lambda x: x <= 0.5))
     score = F.aggregate(side, F.lit(0.0), lambda a, x: a + x) / F.size(side)
-    scores = F.filter(F.array(*[sigmoid(F.col(c)) for c in cols]), lambda x: x.isNotNull())
-    return (df.select("event_id", scores.alias("_s")).where(F.size("_s") > 0)
-            .select("event_id", cls.alias("vote_class").cast("int"), score.alias("score")))
+    present = F.filter(F.array(*[F.col(c).cast("double") for c in probs]), lambda x: x.isNotNull())
+    return (df.select(key, present.alias("_s")).where(F.size("_s") > 0)
+            .select(key, cls.alias("vote_class").cast("int"), score.alias("score")))
 
 
-def weighted_blend(spark: SparkSession, data_dir: str, weights=(0.7, 0.2, 0.1)) -> DataFrame:
-    """Fixed-weight blend, plain mean and harmonic mean of three predictions."""
-    df = payments(spark, data_dir).where(
-        F.col("f1").isNotNull() & F.col("f4").isNotNull() & F.col("f7").isNotNull())
-    a, b, c = F.col("f1"), F.col("f4"), F.col("f7")
-    harmonic = F.when((a <= 0) | (b <= 0) | (c <= 0), None).otherwise(
-        F.lit(3.0) / (F.lit(1.0) / a + F.lit(1.0) / b + F.lit(1.0) / c))
-    return df.select("event_id", (weights[0] * a + weights[1] * b + weights[2] * c).alias("blend"),
-                     ((a + b + c) / 3.0).alias("mean"), harmonic.alias("harmonic"))
+def weighted_blend(df: DataFrame, key: str, preds: list[str], weights=(0.7, 0.2, 0.1)) -> DataFrame:
+    """Fixed-weight blend, plain mean and harmonic mean (null unless all are
+    positive) of prediction columns, over rows where all are present."""
+    cols = [F.col(c) for c in preds]
+    rows = df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in preds)))
+    any_nonpos = F.lit(False)
+    for c in cols:
+        any_nonpos = any_nonpos | (c <= 0)
+    harmonic = F.when(any_nonpos, None).otherwise(
+        F.lit(float(len(cols))) / sum((F.lit(1.0) / c for c in cols), F.lit(0.0)))
+    blend = sum((F.lit(w) * c for w, c in zip(weights, cols)), F.lit(0.0))
+    mean = sum(cols, F.lit(0.0)) / float(len(cols))
+    return rows.select(key, blend.alias("blend"), mean.alias("mean"), harmonic.alias("harmonic"))
 
 
-def gated_blend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-row softmax gate over logits applied to expert scores."""
-    df = payments(spark, data_dir)
-    experts, gates = ["f1", "f4", "f7"], ["f2", "f5", "f8"]
-    df = df.where(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in experts + gates)))
+def gated_blend(df: DataFrame, key: str, experts: list[str], gates: list[str]) -> DataFrame:
+    """Per-row softmax over gate logits applied to expert scores (rows where all are present)."""
+    rows = df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in experts + gates)))
     top = F.greatest(*[F.col(g) for g in gates])
     ws = [F.exp(F.col(g) - top) for g in gates]
-    den = ws[0] + ws[1] + ws[2]
+    den = sum(ws, F.lit(0.0))
     score = sum((w * F.col(e) for w, e in zip(ws, experts)), F.lit(0.0)) / den
-    return df.select("event_id", score.alias("score"))
+    return rows.select(key, score.alias("score"))

@@ -24,12 +24,6 @@ CASES = [
     (P.holdout_split, S.HOLDOUT_SPLIT_SQL, ["event_id"]),
     (P.assign_folds, S.ASSIGN_FOLDS_SQL, ["event_id"]),
     (P.match_distribution, S.MATCH_DISTRIBUTION_SQL, ["event_id"]),
-    (P.roc_auc, S.ROC_AUC_SQL, ["score"]),
-    (P.tpr_at_fpr, S.TPR_AT_FPR_SQL, None),
-    (P.classification_metrics, S.CLASSIFICATION_METRICS_SQL, None),
-    (P.agreeing_vote, S.AGREEING_VOTE_SQL, ["event_id"]),
-    (P.weighted_blend, S.WEIGHTED_BLEND_SQL, ["event_id"]),
-    (P.gated_blend, S.GATED_BLEND_SQL, ["event_id"]),
     (P.select_k_best, S.SELECT_K_BEST_SQL, ["column_name"]),
 ]
 
@@ -53,12 +47,27 @@ def test_golden_roc(spark):
 
 
 def test_golden_vote(spark):
-    import math
-    logit = lambda p: math.log(p / (1 - p))
-    row = [("e1", *[logit(p) for p in (0.9, 0.6, 0.4, 0.3)])]
-    df = spark.createDataFrame(row, "event_id string, f1 double, f4 double, f7 double, f10 double")
-    s = F.filter(F.array(*[P.sigmoid(F.col(c)) for c in ("f1", "f4", "f7", "f10")]), lambda x: x.isNotNull())
-    assert df.select(F.size(s)).first()[0] == 4
+    df = spark.createDataFrame([("e1", 0.9, 0.6, 0.4, 0.3), ("e2", None, None, None, None)],
+                               "event_id string, a double, b double, c double, d double")
+    rows = P.agreeing_vote(df, "event_id", ["a", "b", "c", "d"]).collect()
+    assert len(rows) == 1 and rows[0]["vote_class"] == 1 and abs(rows[0]["score"] - 0.75) < 1e-12
+
+
+def test_blends(spark):
+    df = spark.createDataFrame([("e1", 1.0, 2.0, 4.0), ("e2", -1.0, 2.0, 4.0)], "k string, a double, b double, c double")
+    got = {r["k"]: r for r in P.weighted_blend(df, "k", ["a", "b", "c"]).collect()}
+    assert abs(got["e1"]["blend"] - (0.7 + 0.4 + 0.4)) < 1e-12 and got["e2"]["harmonic"] is None
+    assert abs(got["e1"]["harmonic"] - 3 / (1 + 0.5 + 0.25)) < 1e-12
+    g = P.gated_blend(spark.createDataFrame([("e", 1.0, 3.0, 0.0, 0.0)], "k string, x double, y double, g1 double, g2 double"),
+                      "k", ["x", "y"], ["g1", "g2"]).first()
+    assert abs(g["score"] - 2.0) < 1e-12
+
+
+def test_classification_summary_golden(spark):
+    from featloom.operators.metrics import classification_summary
+    df = spark.createDataFrame([(0.9, 1), (0.8, 0), (0.3, 1), (0.1, 0)], "score double, label int")
+    r = classification_summary(df).first()
+    assert r["accuracy"] == 0.5 and r["precision"] == 0.5 and r["recall"] == 0.5 and r["f1"] == 0.5
 
 
 def test_prune_columns_finds_copies(spark, small_dir):
@@ -68,6 +77,7 @@ def test_prune_columns_finds_copies(spark, small_dir):
 
 
 def test_prediction_dependence_bounds(spark, small_dir):
-    rows = P.prediction_dependence(spark, small_dir).collect()
+    df = P.payments(spark, small_dir)
+    rows = P.prediction_dependence(df, ["f1", "f4", "f7", "f10"]).collect()
     assert len(rows) == 6
     assert all(r["nmi"] is None or -1e-9 <= r["nmi"] <= 1 + 1e-9 for r in rows)
