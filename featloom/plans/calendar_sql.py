@@ -83,32 +83,3 @@ SELECT day,
   (coalesce(min(CASE WHEN NOT off THEN day END) OVER (ORDER BY day ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), last) - day)::INT AS until_work
 FROM o
 """
-
-_RECON = _DENSE + """,
-pr AS (SELECT d.brand, d.day, p.cnt::DOUBLE AS prediction FROM dense d
-       JOIN dense p ON p.brand = d.brand AND p.day + 7 = d.day),
-tot AS (SELECT day, sum(cnt) AS total FROM dense GROUP BY day),
-ps AS (SELECT day, sum(prediction) AS s FROM pr GROUP BY day),
-rec AS (SELECT pr.brand, pr.day, pr.prediction, pr.prediction * tot.total / (ps.s + 1.0) AS adjusted
-        FROM pr JOIN tot USING (day) JOIN ps USING (day))
-"""
-
-RECONCILE_TO_TOTAL_SQL = f"WITH {_RECON} SELECT brand, day, prediction, adjusted FROM rec"
-
-CALENDAR_OVERRIDE_SQL = f"""
-WITH {_RECON}, {_HOL},
-c AS ({_CLASSIFY.format(src='cal')}),
-nm AS (SELECT c.day, CASE WHEN day_type = 'holiday' THEN hd.holiday_name END AS holiday_name
-       FROM c LEFT JOIN (SELECT * FROM hd WHERE in_span) hd USING (day))
-SELECT brand, day, CASE WHEN holiday_name IN ('national_week', 'winter_festival') THEN least(adjusted, 5.0)
-                        WHEN holiday_name = 'new_year' THEN 30.0 ELSE adjusted END AS final
-FROM rec LEFT JOIN nm USING (day)
-"""
-
-LEVEL_CALIBRATION_SQL = f"""
-WITH {_DENSE},
-pd AS (SELECT day, sum(CASE WHEN brand % 2 = 1 THEN cnt ELSE 0 END)::BIGINT AS a,
-              sum(CASE WHEN brand % 2 = 0 THEN cnt ELSE 0 END)::BIGINT AS b FROM dense GROUP BY day),
-r AS (SELECT quantile_cont(a / b, 0.5) AS ratio FROM pd WHERE b > 0)
-SELECT day, a, b, b * ratio AS scaled, ratio FROM pd, r
-"""
