@@ -1,30 +1,5 @@
 """Reference SQL (DuckDB dialect) for the loan evaluation jobs."""
 
-_PAIRS = """
-pairs AS (SELECT uid,
-  ln(coalesce(sum(pow(5, loan_amount) - 1) FILTER (WHERE loan_time >= TIMESTAMPTZ '2025-01-01 00:00:00+00'), 0) + 1) / ln(5) AS y,
-  ln(coalesce(sum(pow(5, loan_amount) - 1) FILTER (WHERE loan_time < TIMESTAMPTZ '2025-01-01 00:00:00+00'), 0) + 1) / ln(5) AS p
-  FROM loans WHERE loan_amount IS NOT NULL AND loan_time >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
-                AND loan_time < TIMESTAMPTZ '2025-02-01 00:00:00+00'
-  GROUP BY uid)
-"""
-
-REGRESSION_METRICS_SQL = f"""
-WITH {_PAIRS},
-m AS (SELECT avg((p - y) ^ 2) AS mse, avg(abs(p - y)) AS mae, var_pop(y) AS vy,
-             avg((ln(1 + p) - ln(1 + y)) ^ 2) AS msle FROM pairs)
-SELECT mse, sqrt(mse) AS rmse, mae, CASE WHEN vy > 0 THEN 1 - mse / vy END AS r2, msle FROM m
-"""
-
-RULE_ADJUSTED_MSE_SQL = f"""
-WITH {_PAIRS},
-act AS (SELECT DISTINCT uid FROM page_views WHERE click_time >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
-        AND click_time < TIMESTAMPTZ '2025-01-01 00:00:00+00')
-SELECT avg((p - y) ^ 2) AS mse_raw,
-       avg((CASE WHEN p < 2 OR act.uid IS NULL THEN 0 ELSE p END - y) ^ 2) AS mse_adjusted
-FROM pairs LEFT JOIN act USING (uid)
-"""
-
 STAT_GRID_BINS_SQL = """
 WITH h AS (SELECT uid, count(*)::DOUBLE AS x, ln(sum(pow(5, loan_amount) - 1) + 1) / ln(5) AS y FROM loans
            WHERE loan_amount IS NOT NULL AND loan_time < TIMESTAMPTZ '2025-01-01 00:00:00+00' GROUP BY uid),

@@ -23,8 +23,6 @@ DROPPED_CHARS = [" ", "\n", "\r", "\t"]
 AUGMENT_EPOCHS = 10
 AUGMENT_RATE = 0.3
 SHUFFLE_SHARE = 0.4
-# Entity type removed by the stand-in prediction when scoring spans.
-DROPPED_PREDICTION_TYPE = "Drug"
 
 
 def notes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -130,20 +128,15 @@ def checked(texts: DataFrame, spans: DataFrame, key: list[str]) -> DataFrame:
         F.lit("span does not match text: "), F.col("ann_id"))))).where("_ok").drop("_ok", "text")
 
 
-def rewrite_spans(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Splice replacement mentions (even-numbered mentions reversed) into the
-    notes, write the rewritten texts, and return spans with moved offsets."""
-    texts, spans = base_spans(spark, data_dir)
-    number = F.regexp_extract("ann_id", r"(\d+)$", 1).cast("long")
-    repl = spans.withColumn("new_span", F.when(F.pmod(number, F.lit(2)) == 0, F.reverse("span"))
-                            .otherwise(F.col("span")))
-    new_texts, moved = splice(texts, repl, ["doc_id"])
-    path = out_path or output_dir(spark, "rewritten_notes")
+def rewrite_spans(texts: DataFrame, spans: DataFrame, path: str) -> DataFrame:
+    """Splice each span's ``new_span`` into its note, write the rewritten texts
+    to ``path`` and return the spans at their moved offsets, each checked
+    against the written text."""
+    new_texts, moved = splice(texts, spans, ["doc_id"])
     new_texts.write.mode("overwrite").parquet(path)
     out = moved.select("doc_id", "ann_id", "entity_type", F.col("new_start").alias("start_pos"),
                        F.col("new_end").alias("end_pos"), F.col("new_span").alias("span"))
-    return checked(spark.read.parquet(path), out, ["doc_id"]).select(
-        "doc_id", "ann_id", "start_pos", "end_pos", "span")
+    return checked(texts.sparkSession.read.parquet(path), out, ["doc_id"])
 
 
 # ---------------------------------------------------------------- tagging
@@ -210,14 +203,6 @@ def span_scores(gold: DataFrame, pred: DataFrame) -> DataFrame:
     return spark.createDataFrame([(prec, rec, f1)], "precision double, recall double, f1 double")
 
 
-def entity_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact-span precision, recall and F1 of tags with one entity type removed, against gold."""
-    gold = bio_corpus(spark, data_dir).cache()
-    drop = [f"B-{DROPPED_PREDICTION_TYPE}", f"I-{DROPPED_PREDICTION_TYPE}"]
-    pred = gold.withColumn("tags", F.transform("tags", lambda t: F.when(t.isin(*drop), F.lit("O")).otherwise(t)))
-    return span_scores(gold, pred)
-
-
 # ---------------------------------------------------------------- files
 
 def ann_lines(spans: DataFrame) -> DataFrame:

@@ -27,16 +27,6 @@ base AS (SELECT doc_id, ann_id, entity_type, start_pos, end_pos, span FROM o
          WHERE (pe IS NULL OR pe <= start_pos) AND (ns IS NULL OR ns >= end_pos))
 """
 
-REWRITE_SPANS_SQL = f"""
-WITH {_BASE},
-r AS (SELECT *, CASE WHEN regexp_extract(ann_id, '(\\d+)$', 1)::BIGINT % 2 = 0 THEN reverse(span) ELSE span END AS ns2
-      FROM base),
-m AS (SELECT *, coalesce(sum(length(ns2) - (end_pos - start_pos)) OVER (PARTITION BY doc_id ORDER BY start_pos, ann_id
-                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS sh FROM r)
-SELECT doc_id, ann_id, (start_pos + sh)::INT AS start_pos, (start_pos + sh + length(ns2))::INT AS end_pos, ns2 AS span
-FROM m
-"""
-
 STANDOFF_EXPORT_SQL = f"""
 WITH {_BASE},
 l AS (SELECT doc_id, string_agg(ann_id || chr(9) || entity_type || ' ' || start_pos || ' ' || end_pos || chr(9) || span,

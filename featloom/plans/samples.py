@@ -84,6 +84,11 @@ def samples_at(borrowers: DataFrame, loans: DataFrame, purchases: DataFrame, pag
                     merge_pairs(F.col("features"), extra).alias("features"))
 
 
+def samples_with_space(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF):
+    """(samples, aligned space, width of the token space) at a cutoff."""
+    return _samples(spark, data_dir, cutoff)
+
+
 def _samples(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF):
     borrowers, loans, purchases, views = _read(spark, data_dir, "borrowers", "loans", "purchases", "page_views")
     space = align_feature_space(fit_vocabulary(borrower_tokens(borrowers, purchases, views, cutoff),
@@ -130,16 +135,6 @@ def append_score(samples: DataFrame, scores: DataFrame, score_id: int) -> DataFr
     return j.select("uid", "label", merge_pairs(F.col("features"), extra).alias("features"))
 
 
-def append_features(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Samples with a per-borrower activity score appended past the existing space."""
-    samples, _, width = _samples(spark, data_dir, cutoff)
-    (views,) = _read(spark, data_dir, "page_views")
-    scores = views.where(F.col("click_time") < ts_lit(cutoff)).groupBy("uid").agg(
-        (F.count(F.lit(1)) / 1000.0).alias("score"))
-    total = width + len(LOOKBACK_DAYS)
-    return append_score(samples, scores, total + 1)
-
-
 def densify_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples as dense vectors of the full width, 0 where an id is absent."""
     samples, _, width = _samples(spark, data_dir)

@@ -69,15 +69,4 @@ SELECT uid, label, list_transform(range(1, (SELECT v FROM v) + 5),
 FROM samples
 """
 
-APPEND_FEATURES_SQL = f"""
-WITH {_SAMPLES},
-sc AS (SELECT uid, count(*) / 1000.0 AS score FROM page_views
-       WHERE click_time < TIMESTAMPTZ '2025-01-01 00:00:00+00' GROUP BY uid)
-SELECT s.uid, s.label,
-       CASE WHEN sc.score IS NOT NULL AND sc.score <> 0
-            THEN list_concat(s.features, [{{'id': ((SELECT v FROM v) + 5)::INT, 'value': sc.score}}])
-            ELSE s.features END AS features
-FROM samples s LEFT JOIN sc USING (uid)
-"""
-
 FITTED_STATE_STORE_SQL = ALIGN_FEATURE_SPACE_SQL

@@ -13,7 +13,6 @@ from tests.oracle import assert_same, duck
 CASES = [
     (N.validate_spans, S.VALIDATE_SPANS_SQL, None),
     (N.mention_pool, S.MENTION_POOL_SQL, ["entity_type", "span"]),
-    (N.rewrite_spans, S.REWRITE_SPANS_SQL, ["doc_id", "ann_id"]),
     (N.standoff_export, S.STANDOFF_EXPORT_SQL, ["doc_id"]),
 ]
 
@@ -84,15 +83,26 @@ def _spans(tags):
     return out
 
 
-def test_entity_f1_brute_force(spark, small_dir):
-    sents = _python_sentences(small_dir)
-    gold = {(k, s) for k, (_, g) in sents.items() for s in _spans(g)}
-    pred = {(k, s) for k, (_, g) in sents.items()
-            for s in _spans([("O" if t in ("B-Drug", "I-Drug") else t) for t in g])}
-    tp = len(gold & pred)
-    got = N.entity_f1(spark, small_dir).first()
-    assert abs(got["precision"] - tp / len(pred)) < 1e-12
-    assert abs(got["recall"] - tp / len(gold)) < 1e-12
+def test_span_scores_golden(spark):
+    gold = spark.createDataFrame([(1, 1, ["B-A", "I-A", "O", "B-B"])], "doc_id long, sent_no int, tags array<string>")
+    pred = spark.createDataFrame([(1, 1, ["B-A", "I-A", "O", "O"])], "doc_id long, sent_no int, tags array<string>")
+    r = N.span_scores(gold, pred).first()
+    assert r["precision"] == 1.0 and r["recall"] == 0.5 and abs(r["f1"] - 2 / 3) < 1e-12
+
+
+def test_tag_spans_need_a_begin(spark):
+    df = spark.createDataFrame([(1, 1, ["I-A", "B-A", "I-A", "I-B", "B-B"])], "doc_id long, sent_no int, tags array<string>")
+    got = sorted((r["start"], r["end"], r["type"]) for r in N.tag_spans(df).collect())
+    assert got == [(1, 3, "A"), (4, 5, "B")]
+
+
+def test_rewrite_writes_checked_spans(spark, tmp_path):
+    texts = spark.createDataFrame([(1, "ab cd ef.")], "doc_id long, text string")
+    spans = spark.createDataFrame([(1, "T1", "X", 0, 2, "ab", "wxyz"), (1, "T2", "X", 6, 8, "ef", "ef")],
+                                  "doc_id long, ann_id string, entity_type string, start_pos int, end_pos int, span string, new_span string")
+    out = N.rewrite_spans(texts, spans, str(tmp_path / "t"))
+    assert sorted((r["start_pos"], r["end_pos"], r["span"]) for r in out.collect()) == [(0, 4, "wxyz"), (8, 10, "ef")]
+    assert spark.read.parquet(str(tmp_path / "t")).first()["text"] == "wxyz cd ef."
 
 
 def test_golden_splice(spark):

@@ -19,7 +19,6 @@ CASES = [
     (M.assemble_samples, S.ASSEMBLE_SAMPLES_SQL, ["uid"]),
     (M.select_features, S.SELECT_FEATURES_SQL, ["uid"]),
     (M.densify_samples, S.DENSIFY_SAMPLES_SQL, ["uid"]),
-    (M.append_features, S.APPEND_FEATURES_SQL, ["uid"]),
     (M.fitted_state_store, S.FITTED_STATE_STORE_SQL, ["feature_id"]),
 ]
 
@@ -69,3 +68,11 @@ def test_changing_later_rows_changes_only_label(spark, tiny_dir):
     a = M.samples_at(b, l, p, v, space, w).orderBy("uid").collect()
     c = M.samples_at(b, l2, p, v, space, w).orderBy("uid").collect()
     assert [r["features"] for r in a] == [r["features"] for r in c]
+
+
+def test_append_score_golden(spark):
+    samples = spark.createDataFrame([(1, 0.0, [(2, 1.0)]), (2, 1.0, [])],
+                                    "uid long, label double, features array<struct<id:int,value:double>>")
+    scores = spark.createDataFrame([(1, 0.5), (2, 0.0)], "uid long, score double")
+    got = {r["uid"]: [(p["id"], p["value"]) for p in r["features"]] for r in M.append_score(samples, scores, 9).collect()}
+    assert got == {1: [(2, 1.0), (9, 0.5)], 2: []}
