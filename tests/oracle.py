@@ -100,7 +100,7 @@ def assert_same(spark_df, duck_pdf: pd.DataFrame, key=None, rel=1e-6, abs_tol=1e
     got_pdf = spark_df.toPandas()
     cols = list(got_pdf.columns)
     missing = [c for c in cols if c not in duck_pdf.columns]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"expected result lacks columns {missing}"
     got = rows_of(got_pdf, cols)
     want = rows_of(duck_pdf, cols)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
