@@ -78,3 +78,18 @@ def test_cutoff_isolation(spark, tiny_dir):
     a = lending.amount_stats(loans).orderBy("uid").collect()
     b = lending.amount_stats(bumped).orderBy("uid").collect()
     assert a == b
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_chain_segments_do_not_change_results(spark, request, which):
+    from featloom.operators.chains import chain_running_totals
+    from featloom.sources.tables import read_table
+    loans = read_table(spark, request.getfixturevalue(which), "loans").where(F.col("loan_amount").isNotNull())
+    cols = ["uid", "loan_time", "loan_amount", "plannum", "chain_no"]
+    a = chain_running_totals(loans, segment_days=1).select(*cols, F.round("chain_total", 4).alias("t"))
+    b = chain_running_totals(loans, segment_days=3650).select(*cols, F.round("chain_total", 4).alias("t"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_odd_chains_match_sql(spark, odd_dir):
+    assert_same(lending.chain_running_sum(spark, odd_dir), duck(odd_dir).sql(S.CHAIN_RUNNING_SUM_SQL).df(), None)
