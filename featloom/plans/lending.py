@@ -18,7 +18,7 @@ from featloom.operators.chains import chain_running_totals
 from featloom.operators.history import (DEFAULT_CUTOFF, date_lit, history_loans,
                                         history_purchases, history_views, ts_lit)
 from featloom.operators.ordering import average_rank as _average_rank
-from featloom.operators.stats import group_moments, mean_abs_dev
+from featloom.operators.stats import group_moments, group_quantile, mean_abs_dev
 from featloom.session import configure
 from featloom.sources.tables import read_table
 
@@ -98,12 +98,12 @@ def previous_month_stats(loans: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Data
         F.sum(a1).alias("_s1"), F.avg(a1).alias("_m1"), F.count(a1).alias("prev_cnt"),
         F.stddev_samp(a1).alias("_sd"), F.skewness(a1).alias("_g1"), F.kurtosis(a1).alias("_g2"),
         F.min(l1).alias("prev_log_min"), F.max(l1).alias("prev_log_max"),
-        F.percentile(l1, F.lit(0.5)).alias("prev_log_median"),
         F.sum(F.when(F.col("k") == 2, F.col("A"))).alias("_s2"))
+    med = group_quantile(hist.where(F.col("k") == 1), ["uid"], "loan_amount", 0.5, "prev_log_median")
     mad = mean_abs_dev(hist.where(F.col("k") == 1), ["uid"], "A", "prev_mad")
     n = F.col("prev_cnt")
     none = n == 0
-    return (base.join(mad, "uid", "left").select(
+    return (base.join(mad, "uid", "left").join(med, "uid", "left").select(
         "uid",
         enc(F.col("_s1")).alias("prev_sum"), enc(F.col("_m1")).alias("prev_mean"),
         "prev_mad",
@@ -126,8 +126,7 @@ def tenure(borrowers: DataFrame, loans: DataFrame, cutoff: str = DEFAULT_CUTOFF)
         "d", F.datediff(F.to_date("loan_time"), F.col("active_date")))
     stats = d.groupBy("uid").agg(
         F.min("d").alias("tenure_min"), F.max("d").alias("tenure_max"),
-        F.avg("d").alias("tenure_mean"),
-        F.percentile("d", F.lit(0.5)).alias("tenure_median"))
+        F.avg("d").alias("tenure_mean")).join(group_quantile(d, ["uid"], "d", 0.5, "tenure_median"), "uid")
     mad = mean_abs_dev(d, ["uid"], F.col("d").cast("double"), "tenure_mad")
     return (accounts
             .withColumn("account_age", F.datediff(date_lit(cutoff), F.col("active_date")))
