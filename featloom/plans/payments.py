@@ -198,35 +198,34 @@ def select_k_best(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- row-wise groups
 
-def _row_stats(values: Column) -> Column:
-    """Statistics of the non-null entries of an array column, as a struct."""
-    v = F.array_sort(F.filter(values, lambda x: x.isNotNull()))
-    n = F.size(v)
-    s = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x)
-    mean = F.try_divide(s, n)
-    h = (n - 1) / 2.0
-    lo = F.floor(h).cast("int")
-    hi = F.ceil(h).cast("int")
-    med = F.get(v, lo) + (F.get(v, hi) - F.get(v, lo)) * (h - lo)
-    dev = F.transform(v, lambda x: x - mean)
-    m2 = F.try_divide(F.aggregate(dev, F.lit(0.0), lambda acc, d: acc + d * d), n)
-    m3 = F.try_divide(F.aggregate(dev, F.lit(0.0), lambda acc, d: acc + d * d * d), n)
-    mad = F.try_divide(F.aggregate(dev, F.lit(0.0), lambda acc, d: acc + F.abs(d)), n)
-    skew = F.when(m2 == 0, F.lit(0.0)).otherwise(m3 / F.pow(m2, 1.5))
-    return F.struct(n.alias("n"), F.array_min(v).alias("vmin"), F.array_max(v).alias("vmax"),
-                    s.alias("vsum"), med.alias("vmedian"), mean.alias("vmean"),
-                    mad.alias("vmad"), skew.alias("vskew"))
-
-
 def row_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payment and column group: min, max, sum, median, mean, mean absolute
-    deviation and population skew of the non-null values.  Row-local: no shuffle."""
+    deviation and population skew of the non-null values.  Row-local: no shuffle.
+
+    Built in stages (values, then count/sum/mean, then deviations) so each
+    array and mean is computed once per row rather than inside every lambda."""
     df = payments(spark, data_dir)
-    groups = [F.struct(F.lit(g).alias("grp"),
-                       _row_stats(F.array(*[clean(F.col(c)) for c in cols])).alias("s"))
-              for g, cols in FEATURE_GROUPS.items()]
-    return (df.select("event_id", F.explode(F.array(*groups)).alias("e"))
-            .select("event_id", "e.grp", "e.s.*").where(F.col("n") > 0))
+    long = df.select("event_id", F.explode(F.array(*[
+        F.struct(F.lit(g).alias("grp"), F.array_sort(F.filter(
+            F.array(*[clean(F.col(c)) for c in cols]), lambda x: x.isNotNull())).alias("v"))
+        for g, cols in FEATURE_GROUPS.items()])).alias("e")).select("event_id", "e.grp", "e.v")
+    long = long.where(F.size("v") > 0)
+    base = long.select("event_id", "grp", "v", F.size("v").alias("n"),
+                       F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x).alias("vsum"))
+    base = base.withColumn("vmean", F.col("vsum") / F.col("n"))
+    h = (F.col("n") - 1) / 2.0
+    lo, hi = F.floor(h).cast("int"), F.ceil(h).cast("int")
+    mom = base.select(
+        "event_id", "grp", F.col("n").cast("int").alias("n"), F.array_min("v").alias("vmin"),
+        F.array_max("v").alias("vmax"), "vsum",
+        (F.get("v", lo) + (F.get("v", hi) - F.get("v", lo)) * (h - lo)).alias("vmedian"), "vmean",
+        (F.aggregate("v", F.lit(0.0), lambda acc, x: acc + F.abs(x - F.col("vmean"))) / F.col("n")).alias("vmad"),
+        (F.aggregate("v", F.lit(0.0), lambda acc, x: acc + (x - F.col("vmean")) * (x - F.col("vmean")))
+         / F.col("n")).alias("_m2"),
+        (F.aggregate("v", F.lit(0.0), lambda acc, x: acc + (x - F.col("vmean")) * (x - F.col("vmean"))
+                     * (x - F.col("vmean"))) / F.col("n")).alias("_m3"))
+    return mom.select("event_id", "grp", "n", "vmin", "vmax", "vsum", "vmedian", "vmean", "vmad",
+                      F.when(F.col("_m2") == 0, F.lit(0.0)).otherwise(F.col("_m3") / F.pow("_m2", 1.5)).alias("vskew"))
 
 
 # ---------------------------------------------------------------- quantile bins
