@@ -38,8 +38,8 @@ def align_feature_space(vocab: DataFrame, families: Sequence[str]) -> DataFrame:
     """Lay families end to end from id 1: (feature_id, family, token, name)."""
     spark = vocab.sparkSession
     order = spark.createDataFrame([(f, i) for i, f in enumerate(families)], "family string, _ord int")
-    widths = (vocab.where(F.col("local_id").isNotNull()).groupBy("family").agg(F.count(F.lit(1)).alias("_w"))
-              .join(F.broadcast(order), "family", "right").fillna(0, ["_w"]))
+    counted = vocab.where(F.col("local_id").isNotNull()).groupBy("family").agg(F.count(F.lit(1)).alias("_w"))
+    widths = order.join(counted, "family", "left").fillna(0, ["_w"])
     starts = widths.select("family", (F.lit(1) + F.coalesce(F.sum("_w").over(
         Window.orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_start"))
     return (vocab.where(F.col("local_id").isNotNull()).join(F.broadcast(starts), "family")
@@ -85,7 +85,15 @@ def keep_id_ranges(features: Column, ranges: Sequence[tuple[int, int]]) -> Colum
 
 
 def densify(features: Column, width: int) -> Column:
-    """Dense vector of ``width`` entries; entry i - 1 holds the value of id i."""
-    lookup = F.map_from_entries(F.transform(features, lambda p: F.struct(p["id"], p["value"])))
-    return F.transform(F.sequence(F.lit(1), F.lit(width)),
-                       lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)))
+    """Dense vector of ``width`` entries; entry i - 1 holds the value of id i.
+
+    ``features`` must be sorted by id with ids in 1..width.  Each pair emits the
+    zeros since the previous id followed by its value, so one pass over the
+    pairs builds the vector (no per-entry lookup)."""
+    ids = F.transform(features, lambda p: p["id"])
+    n = F.size(features)
+    prev = F.slice(F.concat(F.array(F.lit(0)), ids), 1, n)
+    pieces = F.zip_with(features, prev, lambda p, q: F.concat(
+        F.array_repeat(F.lit(0.0), p["id"] - q - 1), F.array(p["value"].cast("double"))))
+    last = F.coalesce(F.try_element_at(ids, F.lit(-1)), F.lit(0))
+    return F.concat(F.flatten(pieces), F.array_repeat(F.lit(0.0), F.lit(width) - last))

@@ -44,10 +44,11 @@ def parse_lines(lines: DataFrame, width: int | None = None, keyed: bool = False)
     pairs = F.transform(pairs_txt, lambda t: F.struct(
         F.split(t, ":").getItem(0).cast("int").alias("id"), F.split(t, ":").getItem(1).cast("double").alias("value")))
     out = rows.select(label.alias("label"), keys.alias("_keys"), pairs.alias("_pairs"), "_line")
-    ids = F.transform("_pairs", lambda p: p["id"])
-    ascending = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(F.size(ids) - 1, F.lit(1))), F.lit(True),
-        lambda ok, i: ok & ((F.size(ids) < 2) | (F.element_at(ids, i) < F.element_at(ids, i + 1))))
+    out = out.withColumn("_ids", F.transform("_pairs", lambda p: p["id"]))
+    n = F.size("_ids")
+    steps = F.zip_with(F.slice("_ids", 1, F.greatest(n - 1, F.lit(1))), F.slice("_ids", 2, F.greatest(n - 1, F.lit(1))),
+                       lambda a, b: a < b)
+    ascending = (n < 2) | F.forall(steps, lambda ok: ok)
     checked = out.withColumn("_ok", F.when(ascending, F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("feature ids not strictly ascending: "), F.col("_line")))))
     feats = F.col("_pairs")
