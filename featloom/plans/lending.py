@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.functions.money import enc
-from featloom.functions.dates import MICROS_PER_DAY, epoch_micros
+from featloom.functions.dates import MICROS_PER_DAY, epoch_micros, month_index
 from featloom.functions.moments import corrected_kurtosis, corrected_skewness
 from featloom.operators.chains import chain_running_totals
 from featloom.operators.history import (DEFAULT_CUTOFF, date_lit, history_loans,
@@ -435,3 +435,43 @@ def category_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: encoded mean history loan total of its distinct buyers."""
     purchases, loans = _tables(spark, data_dir, "purchases", "loans")
     return category_buyer_totals(purchases, loans)
+
+
+# Weights of the last three months before the cutoff month, most recent first.
+RECENCY_WEIGHTS = [4.0, 2.0, 1.0]
+
+
+def recency_weighted(loans: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    hist = history_loans(loans, cutoff).withColumn(
+        "_k", month_index(ts_lit(cutoff)) - month_index(F.col("loan_time")))
+    weights = F.array(*[F.lit(w) for w in RECENCY_WEIGHTS])
+    w = F.coalesce(F.try_element_at(weights, F.col("_k").cast("int")), F.lit(0.0))
+    return hist.groupBy("uid").agg(enc(F.sum(F.col("A") * w)).alias("weighted_sum"))
+
+
+def recency_weighted_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borrower: encoded history borrowing weighted 4, 2, 1 over the three
+    months before the cutoff month and 0 earlier."""
+    (loans,) = _tables(spark, data_dir, "loans")
+    return recency_weighted(loans)
+
+
+# Normal draw (mean, standard deviation) for jittered labels, in money.
+JITTER_MEAN = 200.0
+JITTER_STD = 800.0
+
+
+def label_jitter(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, threshold: float = 0.0) -> DataFrame:
+    """Next-month labels per borrower; labels at or below the threshold become
+    enc(max(0, N(200, 800))) drawn by Box-Muller from two seeded hashes of the uid."""
+    from featloom.functions.hashing import unit_hash
+    from featloom.operators.history import label_loans
+    borrowers, loans = _tables(spark, data_dir, "borrowers", "loans")
+    money = label_loans(loans, cutoff).groupBy("uid").agg(F.sum("A").alias("_m"))
+    label = enc(F.coalesce(F.col("_m"), F.lit(0.0)))
+    u1 = F.lit(1.0) - unit_hash(F.col("uid"), seed=21)
+    u2 = unit_hash(F.col("uid"), seed=22)
+    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * 3.141592653589793) * u2)
+    draw = enc(F.greatest(F.lit(JITTER_MEAN) + F.lit(JITTER_STD) * z, F.lit(0.0)))
+    return (_spine(borrowers).join(money, "uid", "left")
+            .select("uid", label.alias("label"), F.when(label <= threshold, draw).otherwise(label).alias("jittered")))

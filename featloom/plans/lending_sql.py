@@ -278,3 +278,26 @@ b AS (SELECT DISTINCT cate_id, uid FROM purchases WHERE buy_time < DATE '2025-01
 SELECT cate_id, count(*) AS buyers, {_enc('avg(coalesce(total, 0))')} AS mean_total
 FROM b LEFT JOIN t USING (uid) GROUP BY cate_id
 """
+
+RECENCY_WEIGHTED_SUM_SQL = f"""
+WITH {_HIST}
+SELECT uid, {_enc("sum(a * CASE (2025 * 12 + 1) - (year(loan_time AT TIME ZONE 'UTC') * 12 + month(loan_time AT TIME ZONE 'UTC')) WHEN 1 THEN 4 WHEN 2 THEN 2 WHEN 3 THEN 1 ELSE 0 END)")} AS weighted_sum
+FROM h GROUP BY uid
+"""
+
+
+def _u(key: str, seed: int) -> str:
+    """Seeded uniform draw: first 8 hex digits of md5('<seed>:' || key) over 2^32."""
+    return f"(('0x' || substr(md5('{seed}:' || {key}), 1, 8))::UBIGINT / 4294967296.0)"
+
+
+LABEL_JITTER_SQL = f"""
+WITH m AS (SELECT uid, sum(pow(5, loan_amount) - 1) AS m FROM loans WHERE loan_amount IS NOT NULL
+           AND loan_time >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND loan_time < TIMESTAMPTZ '2025-02-01 00:00:00+00'
+           GROUP BY uid),
+b AS (SELECT DISTINCT uid FROM borrowers),
+l AS (SELECT b.uid, {_enc('coalesce(m.m, 0)')} AS label,
+             sqrt(-2 * ln(1 - {_u('b.uid::VARCHAR', 21)})) * cos(2 * pi() * {_u('b.uid::VARCHAR', 22)}) AS z
+      FROM b LEFT JOIN m USING (uid))
+SELECT uid, label, CASE WHEN label <= 0 THEN {_enc('greatest(200 + 800 * z, 0)')} ELSE label END AS jittered FROM l
+"""

@@ -322,3 +322,29 @@ def note_mention_augment(spark: SparkSession, data_dir: str, out_path: str | Non
     out = moved.select("doc_id", "epoch", "ann_id", "entity_type", F.col("new_start").alias("start_pos"),
                        F.col("new_end").alias("end_pos"), F.col("new_span").alias("span"))
     return checked(written.select("doc_id", "epoch", "text"), out, ["doc_id", "epoch"])
+
+
+# ---------------------------------------------------------------- BIO text
+
+def write_bio_text(sents: DataFrame, path: str) -> None:
+    """'token<TAB>tag' lines, a blank line after each sentence."""
+    lines = F.array_join(F.zip_with("tokens", "tags", lambda t, g: F.concat(t, F.lit("\t"), g)), "\n")
+    sents.select(lines.alias("value")).write.mode("overwrite").option("lineSep", "\n\n").text(path)
+
+
+def read_bio_text(spark: SparkSession, path: str) -> DataFrame:
+    """Sentences from BIO text: blank lines end sentences; a final sentence
+    without a trailing blank line is kept."""
+    raw = spark.read.option("lineSep", "\n\n").text(path)
+    lines = F.filter(F.split(F.col("value"), "\n"), lambda l: l != "")
+    pairs = F.transform(lines, lambda l: F.split(l, "\t", 2))
+    return (raw.select(pairs.alias("_p")).where(F.size("_p") > 0)
+            .select(F.transform("_p", lambda p: F.get(p, 0)).alias("tokens"),
+                    F.transform("_p", lambda p: F.get(p, 1)).alias("tags")))
+
+
+def bio_text_scan(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Tagged sentences written as BIO text and read back: (tokens, tags) per sentence."""
+    path = out_path or output_dir(spark, "bio_text")
+    write_bio_text(bio_corpus(spark, data_dir), path)
+    return read_bio_text(spark, path)

@@ -378,3 +378,41 @@ def gated_blend(df: DataFrame, key: str, experts: list[str], gates: list[str]) -
     den = sum(ws, F.lit(0.0))
     score = sum((w * F.col(e) for w, e in zip(ws, experts)), F.lit(0.0)) / den
     return rows.select(key, score.alias("score"))
+
+
+# ---------------------------------------------------------------- correlations, batches
+
+def feature_correlations(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
+    """Pairwise-complete Pearson correlation of f1..fn, one aggregate pass; null
+    when either column is constant over the pair's rows."""
+    df = payments(spark, data_dir)
+    cols = [f"f{i}" for i in range(1, n + 1)]
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    aggs = []
+    for a, b in pairs:
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        xa, xb = F.when(both, clean(F.col(a))), F.when(both, clean(F.col(b)))
+        aggs += [F.corr(xa, xb).alias(f"r_{a}_{b}"), F.stddev_pop(xa).alias(f"sa_{a}_{b}"),
+                 F.stddev_pop(xb).alias(f"sb_{a}_{b}"), F.count(xa).alias(f"n_{a}_{b}")]
+    st = df.agg(*aggs).first()
+    rows = []
+    for a, b in pairs:
+        r = st[f"r_{a}_{b}"]
+        ok = st[f"sa_{a}_{b}"] and st[f"sb_{a}_{b}"] and r is not None and not math.isnan(r)
+        rows.append((a, b, st[f"n_{a}_{b}"], r if ok else None))
+    return spark.createDataFrame(rows, "a string, b string, rows bigint, corr double")
+
+
+def shuffle_shards(spark: SparkSession, data_dir: str, epochs: int = 2, shards: int = 8,
+                   batch: int = 256) -> DataFrame:
+    """Shuffled training batches per epoch: each labelled payment goes to a hash
+    shard, is ordered within it by a seeded hash of (id, epoch), and batches of
+    256 are numbered in that order."""
+    from pyspark.sql import Window
+    df = labelled(payments(spark, data_dir)).select("event_id")
+    rows = df.select("event_id", F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("event_id"), F.lit(shards)).cast("int")).withColumn(
+        "_u", unit_hash(F.col("event_id"), F.col("epoch").cast("string"), seed=3))
+    w = Window.partitionBy("epoch", "shard").orderBy("_u", "event_id")
+    return rows.select("event_id", "epoch", "shard",
+                       ((F.row_number().over(w) - 1) / batch).cast("int").alias("batch"))

@@ -152,3 +152,9 @@ SELECT column_name, f_stat,
        row_number() OVER (ORDER BY f_stat DESC NULLS LAST, column_name) <= 10 AS kept
 FROM f
 """
+
+FEATURE_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"SELECT 'f{a}' AS a, 'f{b}' AS b, count(*) FILTER (WHERE f{a} IS NOT NULL AND f{b} IS NOT NULL) AS rows, "
+    f"CASE WHEN stddev_pop(f{a}) FILTER (WHERE f{b} IS NOT NULL) > 0 AND stddev_pop(f{b}) FILTER (WHERE f{a} IS NOT NULL) > 0 "
+    f"THEN corr(f{a}, f{b}) END AS corr FROM payments"
+    for a in range(1, 7) for b in range(a + 1, 7))

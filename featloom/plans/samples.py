@@ -151,3 +151,25 @@ def fitted_state_store(spark: SparkSession, data_dir: str, out_path: str | None
 
 def load_state(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(F.col("feature_id").cast("int"), "family", "token", "name")
+
+
+def write_dictionary(space: DataFrame, path: str) -> None:
+    """Whitespace-separated 'name feature_id' lines, the pinned id list that keeps
+    training and scoring ids equal."""
+    space.select(F.concat_ws(" ", "name", F.col("feature_id").cast("string")).alias("value")) \
+        .write.mode("overwrite").text(path)
+
+
+def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    parts = F.split(F.trim(F.col("value")), r"\s+")
+    rows = spark.read.text(path).where(F.trim(F.col("value")) != "").select(
+        F.get(parts, 0).alias("name"), F.get(parts, 1).cast("int").alias("feature_id"))
+    return rows.select("feature_id", F.substring_index("name", ":", 1).alias("family"),
+                       F.expr("substring(name, length(substring_index(name, ':', 1)) + 2)").alias("token"), "name")
+
+
+def dictionary_scan(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The fitted id space written as a whitespace dictionary and read back."""
+    path = out_path or output_dir(spark, "dictionary")
+    write_dictionary(fitted_space(spark, data_dir), path)
+    return read_dictionary(spark, path)

@@ -70,3 +70,5 @@ FROM samples
 """
 
 FITTED_STATE_STORE_SQL = ALIGN_FEATURE_SPACE_SQL
+
+DICTIONARY_SCAN_SQL = ALIGN_FEATURE_SPACE_SQL
