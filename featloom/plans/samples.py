@@ -173,3 +173,12 @@ def dictionary_scan(spark: SparkSession, data_dir: str, out_path: str | None = N
     path = out_path or output_dir(spark, "dictionary")
     write_dictionary(fitted_space(spark, data_dir), path)
     return read_dictionary(spark, path)
+
+
+def except_features(spark: SparkSession, data_dir: str, removed=("sex",)) -> DataFrame:
+    """Samples with the ids of the listed families removed, ids not renumbered."""
+    samples, space, width = _samples(spark, data_dir)
+    ranges = [(r["lo"], r["hi"]) for r in space.where(~F.col("family").isin(*removed))
+              .groupBy("family").agg(F.min("feature_id").alias("lo"), F.max("feature_id").alias("hi")).collect()]
+    ranges.append((width + 1, width + len(LOOKBACK_DAYS)))
+    return samples.select("uid", "label", keep_id_ranges(F.col("features"), ranges).alias("features"))

@@ -72,3 +72,9 @@ FROM samples
 FITTED_STATE_STORE_SQL = ALIGN_FEATURE_SPACE_SQL
 
 DICTIONARY_SCAN_SQL = ALIGN_FEATURE_SPACE_SQL
+
+EXCEPT_FEATURES_SQL = f"""
+WITH {_SAMPLES},
+drop_ids AS (SELECT list(feature_id) AS ids FROM space WHERE family = 'sex')
+SELECT uid, label, list_filter(features, lambda p: NOT list_contains(ids, p.id)) AS features FROM samples, drop_ids
+"""

@@ -4,7 +4,7 @@ and jittered labels."""
 import pytest
 from pyspark.sql import functions as F
 
-from featloom.plans import lending, lending_sql, notes, payments, payments_sql, samples, samples_sql
+from featloom.plans import lending, lending_sql, notes, payments, payments_sql, record_io, samples, samples_sql
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -12,6 +12,8 @@ CASES = [
     (lending.recency_weighted_sum, lending_sql.RECENCY_WEIGHTED_SUM_SQL, ["uid"]),
     (samples.dictionary_scan, samples_sql.DICTIONARY_SCAN_SQL, ["feature_id"]),
     (lending.label_jitter, lending_sql.LABEL_JITTER_SQL, ["uid"]),
+    (samples.except_features, samples_sql.EXCEPT_FEATURES_SQL, ["uid"]),
+    (record_io.defaulted_record_scan, record_io.DEFAULTED_RECORD_SCAN_SQL, ["event_id"]),
 ]
 
 
