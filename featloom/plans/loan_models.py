@@ -9,16 +9,14 @@ scoring cutoff is never used for training.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.functions.hashing import unit_hash
-from featloom.functions.money import dec, enc
-from featloom.operators.history import DEFAULT_CUTOFF, history_loans, history_purchases, history_views, label_loans, ts_lit
+from featloom.functions.money import enc
+from featloom.operators.history import DEFAULT_CUTOFF, history_purchases, history_views, label_loans, ts_lit
 from featloom.operators.models import SEED, classifier, p_one, parallel_fits, training_table
 from featloom.operators.vocabulary import (align_feature_space, densify, fit_vocabulary, keep_id_ranges,
                                            space_width)

@@ -8,11 +8,11 @@ aligned space is followed by four slots for the look-back sums.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.functions.money import enc
-from featloom.operators.history import DEFAULT_CUTOFF, date_lit, label_loans, ts_lit
+from featloom.operators.history import DEFAULT_CUTOFF, label_loans, ts_lit
 from featloom.operators.vocabulary import (align_feature_space, densify, encode_tokens, fit_vocabulary,
                                            keep_id_ranges, merge_pairs, pairs_from_columns, space_width)
 from featloom.plans.lending import LOOKBACK_DAYS, lookback

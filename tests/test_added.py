@@ -2,7 +2,6 @@
 and jittered labels."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from featloom.plans import lending, lending_sql, notes, payments, payments_sql, record_io, samples, samples_sql
 from tests.oracle import assert_same, duck

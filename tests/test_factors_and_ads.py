@@ -1,12 +1,9 @@
 """Latent factors, activity tensors and the factorization machine."""
 
-import math
-
 from pyspark.sql import functions as F
 
 from featloom.functions.hashing import unit_hash
 from featloom.operators.metrics import log_loss
-from featloom.operators.models import p_one
 from featloom.plans import ad_models, factors
 from featloom.sources.tables import read_table
 from tests.oracle import duck

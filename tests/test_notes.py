@@ -1,8 +1,6 @@
 """Clinical note jobs: reference SQL, a Python recomputation of tagging, and
 properties of the augmentation."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,7 +1,6 @@
 """Payment feature preparation and evaluation, checked against reference SQL."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from featloom.operators.metrics import roc_points, tpr_at_fpr_levels
 from featloom.plans import payments as P

@@ -2,7 +2,6 @@
 against the weekday median of the preceding eight weeks."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from featloom.operators import forecast as fc

@@ -2,7 +2,6 @@
 
 import math
 import os
-import shutil
 import tempfile
 
 from pyspark.sql import functions as F
