@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from featloom.llm.words import _IS_SPACE, text_bytes
 from featloom.session import configure
@@ -142,8 +143,7 @@ def bare_digests(docs: DataFrame) -> DataFrame:
 
     docs = docs.drop("text_sha256")
     column = [c.lower() for c in docs.columns].index("text")
-    schema = type(docs.schema)([*docs.schema.fields])
-    schema = schema.add("text_sha256", "string")
+    schema = StructType([*docs.schema.fields, StructField("text_sha256", StringType())])
     return docs.mapInArrow(digest, schema)
 
 
