@@ -205,6 +205,14 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> Da
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def drop_near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> DataFrame:
+    """docs with one document of each near-duplicate group, the one with the
+    smallest doc_id.  Columns are unchanged; rows that share a doc_id stay or go
+    together."""
+    kept = link_near_duplicates(docs, width, share).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+
+
 def _texts_of(wanted: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """(set_key, text) with one text of each wanted set.  Rows are found by
     doc_id; their keys are computed again, as rows may share a doc_id."""

@@ -260,6 +260,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("toxicity", 1 / (1 + F.exp(-odds))).drop("_matches")
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """docs without those whose toxicity reaches the threshold; columns are unchanged."""
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
+    return scored.where(F.col("toxicity") < threshold).select(docs.columns)
+
+
 def held_out(doc_id: Column) -> Column:
     """A fixed quarter of the rows, never learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
