@@ -34,8 +34,8 @@ _BORROW_ORDER = np.argsort(np.random.default_rng(5).random((BINS, BINS)), axis=1
 # Bands of 5 bins, 26 of them: a pair at similarity 0.8 or more misses all with
 # a chance below 4e-5, one at 0.85 below 3e-7.
 FIRST_BANDS, FIRST_ROWS = 26, 5
-# Later passes: bands of 10 bins drawn at random.
-LATER_BANDS, LATER_ROWS = 120, 10
+# Later passes: bands of 12 bins drawn at random.
+LATER_BANDS, LATER_ROWS = 120, 12
 SLICE_ROWS = 1000
 
 
@@ -182,7 +182,7 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> Da
         unsettled = stored(named.join(
             shared.join(open_buckets, "bucket", "left_semi").select("set_key").distinct(), "set_key", "left_semi"),
             "unsettled")
-        masks = [int(x) for x in np.random.default_rng(seed).integers(-2**63, 2**63, 4)]
+        masks = [int(x) for x in np.random.default_rng(seed).integers(-2**63, 2**63, 3)]
         pairs = _star_pairs(_shared_buckets(_buckets(unsettled, LATER_BANDS, LATER_ROWS, seed), masks))
         side = unsettled.select("set_key", "component")
         pairs = pairs.join(side.toDF("a", "component_a"), "a").join(side.toDF("b", "component_b"), "b") \
