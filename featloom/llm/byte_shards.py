@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featloom.llm.storage import stored
+from featloom.llm.storage import set_aside, stored
 from featloom.session import configure
 
 CELL_BITS = 12
@@ -26,59 +26,52 @@ def _keys(docs: DataFrame) -> DataFrame:
                        (F.octet_length(text) + 1).cast("long").alias("_size"))
 
 
+def _bounds(rows: DataFrame, key: str, goals: dict[int, float], slack: float) -> tuple[dict, dict]:
+    """For each splitter the lowest key whose bytes below come within slack of
+    its goal; or, where one key value holds too many bytes, (value, bytes below)."""
+    found, held, shift = {}, {}, 64
+    active = {0: (0, list(goals))}  # cell: bytes before it, splitters inside
+    while active:
+        above, shift = shift, max(shift - CELL_BITS, 0)
+        parent = F.shiftright(key, above) if above < 64 else F.lit(0).cast("long")
+        counts = rows.where(parent.isin(list(active))).groupBy(parent.alias("parent"), F.shiftright(key, shift).alias("cell")) \
+            .agg(F.sum("_size").alias("bytes")).collect()
+        finer = {}
+        for name, (before, splitters) in active.items():
+            own = sorted((r.cell, r.bytes) for r in counts if r.parent == name)
+            for j in splitters:
+                below = before
+                for cell, size in own:
+                    if below + size > goals[j] or cell == own[-1][0]:
+                        break
+                    below += size
+                under, over = goals[j] - below, below + size - goals[j]
+                if min(under, over) <= slack:
+                    found[j] = min((cell if under <= over else cell + 1) << shift, 2**63 - 1)
+                elif shift:
+                    finer.setdefault(cell, (below, []))[1].append(j)
+                else:
+                    held[j] = (cell, below)
+        active = finer
+    return found, held
+
+
 def find_splitters(keyed: DataFrame, shards: int, tolerance: float) -> list[tuple[int, int]]:
-    """The lowest (k1, k2) of shards 1, 2, ...; keyed has _k1, _k2 and _size."""
-    low = -2**63
-    total = keyed.agg(F.sum("_size")).first()[0] or 0
+    """The lowest (_k1, _k2) of shards 1, 2, ...; keyed has both and _size."""
+    total = keyed.agg(F.sum("_size")).first()[0]
+    if not total:
+        return []
     goals = {j: total * j / shards for j in range(1, shards)}
     slack = tolerance * total / shards
-    found: dict[int, tuple[int, int]] = {}
-    # Open cells: (first key, bytes before it) -> the splitters inside.
-    cells = {(None, 0): list(goals)}
-    for key in ("_k1", "_k2"):
-        shift, fixed = 64, {}
-        if key == "_k2":
-            # Each open cell is now one value of _k1: a group of equal texts.
-            fixed = {start: start for start, _ in cells}
-        while shift and cells:
-            step = min(CELL_BITS, shift)
-            shift -= step
-            cell = F.shiftright(key, shift)
-            parent = F.shiftright(key, shift + step) if shift + step < 64 else F.lit(0)
-            group = F.col("_k1") if fixed else F.lit(0)
-            starts = list(cells)
-            if key == "_k1":
-                wanted = F.lit(True) if starts[0][0] is None else parent.isin([s[0] for s in starts])
-            else:
-                pairs = [(s[0] if isinstance(s[0], tuple) else (s[0], 0)) for s in starts]
-                wanted = F.lit(False)
-                for k1, upper in pairs:
-                    wanted = wanted | ((F.col("_k1") == k1) & (parent == upper))
-            rows = keyed.where(wanted).groupBy(group.alias("g"), parent.alias("p"), cell.alias("c")) \
-                .agg(F.sum("_size").alias("bytes")).collect()
-            inner: dict = {}
-            for row in sorted(rows):
-                inner.setdefault((row.g, row.p) if key == "_k2" else row.p, []).append((row.c, row.bytes))
-            opened = {}
-            for (name, before), splitters in cells.items():
-                if key == "_k2":
-                    name = name if isinstance(name, tuple) else (name, 0)
-                own = inner.get(0 if name is None else name, [])
-                for j in splitters:
-                    at, below = 0, before
-                    while at < len(own) - 1 and below + own[at][1] <= goals[j]:
-                        below += own[at][1]
-                        at += 1
-                    first, size = own[at]
-                    after = below + size
-                    if min(goals[j] - below, after - goals[j]) <= slack or (key == "_k2" and not shift):
-                        edge = first if goals[j] - below <= after - goals[j] else first + 1
-                        bound = min(edge << shift, 2**63 - 1)
-                        found[j] = (bound, low) if key == "_k1" else (name[0], bound)
-                    else:
-                        opened.setdefault(((name[0], first) if key == "_k2" else first, below), []).append(j)
-            cells = opened
-    return [found[j] for j in sorted(found)]
+    found, held = _bounds(keyed, "_k1", goals, slack)
+    splitters = {j: (bound, -2**63) for j, bound in found.items()}
+    # A text with very many copies is cut between them.
+    for text in {text for text, _ in held.values()}:
+        inner = {j: goals[j] - below for j, (own, below) in held.items() if own == text}
+        found, single = _bounds(keyed.where(F.col("_k1") == text), "_k2", inner, slack)
+        splitters |= {j: (text, bound) for j, bound in found.items()}
+        splitters |= {j: (text, value) for j, (value, _) in single.items()}
+    return [splitters[j] for j in sorted(splitters)]
 
 
 def _shard(splitters: list[tuple[int, int]]) -> Column:
@@ -98,7 +91,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.005)
     """
     spark = docs.sparkSession
     configure(spark)
-    docs = docs.drop("shard", "slot")
+    docs, restore = set_aside(docs.drop("shard", "slot"), "doc_id", "text")
     keyed = _keys(docs)
     narrow = stored(keyed.select("_k1", "_k2", "_size"), "shard-keys")
     placed = keyed.withColumn("shard", _shard(find_splitters(narrow, shards, tolerance)))
@@ -109,8 +102,8 @@ def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.005)
         "shard", "_group", "sum(count) over (partition by shard order by _group) - count as _before")
     numbered = placed.selectExpr(
         "*", "row_number() over (partition by shard, _group order by _k1, _k2) - 1 as _place")
-    return numbered.join(offsets, ["shard", "_group"]).select(
-        *[numbered[c] for c in docs.columns], "shard", (F.col("_before") + F.col("_place")).alias("slot"))
+    slot = (F.col("_before") + F.col("_place")).alias("slot")
+    return restore(numbered.join(offsets, ["shard", "_group"]), "shard", slot)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

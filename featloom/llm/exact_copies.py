@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from featloom.llm.storage import set_aside
 from featloom.llm.words import _IS_SPACE, text_bytes
 from featloom.session import configure
 
@@ -164,10 +165,11 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """docs with one row of each group of equal texts, all columns as they were."""
     configure(docs.sparkSession)
     owners = text_owners(docs).select(F.col("text_sha256").alias("owner_sha256"), "keep_id")
-    rows = bare_digests(docs)
+    plain, restore = set_aside(docs, "doc_id", "text")
+    rows = bare_digests(plain)
     same = (rows["text_sha256"] == owners["owner_sha256"]) & rows["doc_id"].eqNullSafe(owners["keep_id"])
     # Rows that share both text and doc_id are left with one of them.
-    return rows.join(owners, same, "left_semi").dropDuplicates(["text_sha256"]).select(docs.columns)
+    return restore(rows.join(owners, same, "left_semi").dropDuplicates(["text_sha256"]))
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

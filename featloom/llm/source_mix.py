@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from featloom.llm.storage import stored
+from featloom.llm.storage import set_aside, stored
 from featloom.session import configure
 
 WEIGHTS = (5, 2, 1)
@@ -123,8 +123,9 @@ def take_mix(docs: DataFrame, **settings) -> DataFrame:
     copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
     takes = mix_documents(docs, **settings).where("taken > 0").groupBy("doc_id").agg(F.max(copies).alias("_copies"))
     takes = takes.where("_copies > 0").withColumnRenamed("doc_id", "_taken_id")
-    joined = docs.join(takes, docs["doc_id"].eqNullSafe(takes["_taken_id"]))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    plain, restore = set_aside(docs, "doc_id")
+    joined = plain.join(takes, plain["doc_id"].eqNullSafe(takes["_taken_id"]))
+    return restore(joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from featloom.llm.storage import set_aside
 from featloom.session import configure, cut_lineage
 
 # Beginnings of words, by meaning: English, German, French and Spanish.
@@ -101,6 +102,8 @@ def _matches() -> Transducer:
 
 GRAMMAR = _matches().compose(_memory("P", "targeted", 6)).compose(_memory("N", "negated", 3)) \
     .compose(_memory("R", "reported", 12)).compose(_quoted())
+# Read backwards, for targets that follow: "I will hurt you".
+AHEAD = _memory("P", "targeted", 6)
 FEATURES = ["insult", "threat", "targeted", "negated", "reported"]
 # Log-odds without a match, then for each feature; a threat counts with a target only.
 PRIOR = np.array([-4.0, 2.0, 1.5, 0.5, -1.0, -1.0])
@@ -128,7 +131,9 @@ def clause_matches(text: str, insults: re.Pattern, threats: re.Pattern, weights:
             while place is not None and place < end:
                 place = next(places, None)
             words = _WORD.findall(text[start:end])
-            for word, marks in zip(words, GRAMMAR.read("".join(_symbol(w, insults, threats) for w in words))):
+            symbols = "".join(_symbol(w, insults, threats) for w in words)
+            for word, behind, ahead in zip(words, GRAMMAR.read(symbols), AHEAD.read(symbols[::-1])[::-1]):
+                marks = behind | ahead
                 if "insult" in marks:
                     weight = weights[insults.match(word).group()]
                     counts += [weight * (f in marks) for f in FEATURES]
@@ -262,8 +267,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """docs without those whose toxicity reaches the threshold; columns are unchanged."""
-    scored = score_toxicity(docs, fit_toxicity(docs, labels))
-    return scored.where(F.col("toxicity") < threshold).select(docs.columns)
+    plain, restore = set_aside(docs, "doc_id", "text")
+    return restore(score_toxicity(plain, fit_toxicity(docs, labels)).where(F.col("toxicity") < threshold))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -3,7 +3,8 @@
 Filter directions form random product codes: after a random rotation a direction
 is one of 128 code words for the first half of the coordinates joined with one
 of 128 for the second half, 16,384 directions from 256 inner products.  A vector
-passes every filter whose direction it meets at a cosine of 0.42 or more; the
+passes every filter whose direction it meets at a cosine of 0.42 or more (less in
+more than 64 dimensions, so that it passes as many); the
 list of these is decoded from the two halves.  Sixteen rotations give about 64
 filters a vector in 64 dimensions.  Vectors that share a filter are compared in
 full, in double precision.  In 64 dimensions a pair at cosine 0.95 shares 34
@@ -24,6 +25,8 @@ from featloom.llm.storage import stored
 from featloom.session import configure
 
 ROTATIONS, CODE_WORDS, CAP = 16, 128, 0.42
+# Shorter vectors are filled up with zeros, which changes no cosine.
+LEAST_SIZE = 64
 # Members of one filter that a task compares at once; larger filters are dealt
 # out as pairs of blocks.
 BLOCK_ROWS = 2000
@@ -47,13 +50,15 @@ def _codes(size: int) -> list[tuple[np.ndarray, np.ndarray]]:
 def passed_filters(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, filter) for every filter that each row passes."""
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    if unit.shape[1] < 2:
-        unit = np.pad(unit, ((0, 0), (0, 1)))
+    if unit.shape[1] < LEAST_SIZE:
+        unit = np.pad(unit, ((0, 0), (0, LEAST_SIZE - unit.shape[1])))
+    # Cosines with random directions shrink with the square root of the size.
+    cap = CAP * np.sqrt(LEAST_SIZE / unit.shape[1])
     rows, filters = [], []
     for k, (first, second) in enumerate(_codes(unit.shape[1])):
         a, b = unit @ first, unit @ second
-        row, i = np.nonzero(a + b.max(axis=1, keepdims=True) >= CAP)
-        at, j = np.nonzero(a[row, i][:, None] + b[row] >= CAP)
+        row, i = np.nonzero(a + b.max(axis=1, keepdims=True) >= cap)
+        at, j = np.nonzero(a[row, i][:, None] + b[row] >= cap)
         rows.append(row[at])
         filters.append((k * CODE_WORDS + i[at]) * CODE_WORDS + j)
     return np.concatenate(rows), np.concatenate(filters)
