@@ -41,7 +41,7 @@ def fit_keys(strings: DataFrame, key_col: str, text_col: str, numeric: bool = Tr
 def encode(strings: DataFrame, keys: DataFrame, key_col: str, text_col: str, arity: int = 1) -> DataFrame:
     """(row key, vector) of width arity * K + 1 for every row with a string."""
     width = arity * int(keys.agg(F.coalesce(F.max("slot"), F.lit(0))).first()[0]) + 1
-    toks = tokens(strings, key_col, text_col, arity).join(F.broadcast(keys) if width < 1_000_000 else keys, "key")
+    toks = tokens(strings, key_col, text_col, arity).join(keys, "key")
     cells = toks.select(key_col, F.explode(F.array(*[
         F.struct((F.lit(arity) * (F.col("slot") - 1) + F.lit(i + 1)).alias("idx"), F.col(f"v{i + 1}").alias("val"))
         for i in range(arity)])).alias("c")).select(key_col, "c.idx", "c.val")

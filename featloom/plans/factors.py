@@ -6,16 +6,16 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from featloom.operators.history import DEFAULT_CUTOFF, history_purchases, history_views, ts_lit
+from featloom.operators.history import DEFAULT_CUTOFF, history_purchases
 from featloom.session import configure
 from featloom.sources.tables import read_table
 
 # Latent factors per borrower.
 FACTORS = 5
-# Days and pages of the activity tensor.
+# Days of the app-use tensor.
 TENSOR_DAYS = 30
-TENSOR_PAGES = 10
 
 
 def svd_factors(spark: SparkSession, data_dir: str, k: int = FACTORS, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -36,17 +36,23 @@ def svd_factors(spark: SparkSession, data_dir: str, k: int = FACTORS, cutoff: st
     return out.select("uid", *[F.col("_a")[i].alias(f"factor_{i + 1}") for i in range(k)])
 
 
-def app_usage_tensor(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Per user: a day x page tensor of view counts over the 30 days before the
-    cutoff (oldest day first), for neural sequence models."""
+def app_usage_tensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per phone user: a day x app tensor of seconds in each app, oldest day
+    first, for neural sequence models.  Apps take their places in the order of
+    their codes, and every app that occurs has one."""
     configure(spark)
-    start = F.timestamp_add("DAY", F.lit(-TENSOR_DAYS), ts_lit(cutoff))
-    views = history_views(read_table(spark, data_dir, "page_views"), cutoff).where(F.col("click_time") >= start)
-    day = F.datediff(F.to_date("click_time"), F.to_date(start))
-    cells = views.groupBy("uid", day.alias("d"), "pid").agg(F.count(F.lit(1)).cast("float").alias("n"))
-    per = cells.groupBy("uid").agg(F.map_from_entries(F.collect_list(F.struct(
-        (F.col("d") * 1000 + F.col("pid")).alias("k"), "n"))).alias("_m"))
-    tensor = F.transform(F.sequence(F.lit(0), F.lit(TENSOR_DAYS - 1)), lambda d: F.transform(
-        F.sequence(F.lit(1), F.lit(TENSOR_PAGES)),
-        lambda p: F.coalesce(F.element_at("_m", d * 1000 + p), F.lit(0.0).cast("float"))))
-    return per.select("uid", tensor.alias("tensor"))
+    use = spark.read.parquet(f"{data_dir}/app_usage.parquet").distinct() \
+        .where(F.col("days_ago").between(0, TENSOR_DAYS - 1) & F.col("app").isNotNull())
+    # One row per app code.
+    apps = use.select("app").distinct().withColumn("place", F.row_number().over(Window.orderBy("app")) - 1)
+    width = apps.count()
+    cells = use.join(apps, "app").groupBy("user_id", (TENSOR_DAYS - F.col("days_ago")).alias("day"), "place").agg(
+        F.coalesce(F.sum(F.nanvl("seconds", F.lit(0.0))), F.lit(0.0)).cast("float").alias("seconds"))
+    none = F.lit(0.0).cast("float")
+    days = cells.groupBy("user_id", "day").agg(F.map_from_entries(F.collect_list(F.struct("place", "seconds"))).alias("m"))
+    days = days.select("user_id", "day", F.transform(
+        F.sequence(F.lit(0), F.lit(max(width, 1) - 1)), lambda a: F.coalesce(F.element_at("m", a), none)).alias("row"))
+    users = days.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("day", "row"))).alias("m"))
+    return users.select("user_id", F.transform(
+        F.sequence(F.lit(1), F.lit(TENSOR_DAYS)),
+        lambda d: F.coalesce(F.element_at("m", d), F.array_repeat(none, width))).alias("tensor"))

@@ -316,7 +316,9 @@ def note_mention_augment(spark: SparkSession, data_dir: str, out_path: str | Non
     base = chain_heads(valid_spans(texts, spans))
     new_texts, moved = augment(texts, base)
     path = out_path or output_dir(spark, "augmented_notes")
-    (new_texts.withColumn("new_doc_id", F.col("doc_id") * 100 + F.col("epoch"))
+    # Ids go on from the largest one of the notes, so no new text takes an old id.
+    highest = texts.agg(F.max("doc_id")).first()[0] or 0
+    (new_texts.withColumn("new_doc_id", (F.col("doc_id") + 1) * AUGMENT_EPOCHS + F.col("epoch") + highest)
      .write.mode("overwrite").parquet(path))
     written = spark.read.parquet(path)
     out = moved.select("doc_id", "epoch", "ann_id", "entity_type", F.col("new_start").alias("start_pos"),

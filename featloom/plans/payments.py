@@ -225,7 +225,7 @@ def row_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.aggregate("v", F.lit(0.0), lambda acc, x: acc + (x - F.col("vmean")) * (x - F.col("vmean"))
                      * (x - F.col("vmean"))) / F.col("n")).alias("_m3"))
     return mom.select("event_id", "grp", "n", "vmin", "vmax", "vsum", "vmedian", "vmean", "vmad",
-                      F.when(F.col("_m2") == 0, F.lit(0.0)).otherwise(F.col("_m3") / F.pow("_m2", 1.5)).alias("vskew"))
+                      F.when((F.col("vmin") == F.col("vmax")) | (F.col("_m2") == 0), F.lit(0.0)).otherwise(F.col("_m3") / F.pow("_m2", 1.5)).alias("vskew"))
 
 
 # ---------------------------------------------------------------- quantile bins

@@ -7,7 +7,7 @@ local session without it gets a fresh private folder so tests can run.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -44,10 +44,7 @@ def build_session(master: str | None = None, app_name: str = "featloom",
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime SQL settings to an existing session."""
     for key, value in SQL_SETTINGS.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            pass
+        spark.conf.set(key, value)
     return spark
 
 
@@ -64,6 +61,9 @@ def work_dir(spark: SparkSession) -> str:
         except Exception:
             current = None
     if not current:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"spark.checkpoint.dir must name shared storage on {master}")
         current = tempfile.mkdtemp(prefix="featloom-")
         spark.conf.set("spark.checkpoint.dir", current)
     try:
@@ -75,11 +75,8 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique output folder for one run of a job under the work folder."""
-    path = f"{work_dir(spark)}/featloom-out/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A new, unique path for the output of one run; writers create it."""
+    return f"{work_dir(spark)}/featloom-out/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df):

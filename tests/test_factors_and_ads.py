@@ -17,12 +17,16 @@ def test_factor_variances_descend(spark, small_dir):
     assert all(a >= b - 1e-9 for a, b in zip(vals, vals[1:]))
 
 
-def test_tensor_counts_match(spark, small_dir):
-    got = {r["uid"]: sum(sum(day) for day in r["tensor"]) for r in factors.app_usage_tensor(spark, small_dir).collect()}
-    want = dict(duck(small_dir).sql("""
-        SELECT uid, count(*) FROM page_views WHERE click_time < TIMESTAMPTZ '2025-01-01 00:00:00+00'
-          AND click_time >= TIMESTAMPTZ '2024-12-02 00:00:00+00' AND pid BETWEEN 1 AND 10 GROUP BY uid""").fetchall())
-    assert got == {k: float(v) for k, v in want.items()}
+def test_tensor_holds_every_app_and_day(spark, small_dir):
+    rows = factors.app_usage_tensor(spark, small_dir).collect()
+    db = duck(small_dir)
+    apps = [a for a, in db.sql("SELECT DISTINCT app FROM app_usage ORDER BY app").fetchall()]
+    got = {(r["user_id"], 29 - d, apps[k]): v
+           for r in rows for d, day in enumerate(r["tensor"]) for k, v in enumerate(day) if v}
+    want = {(u, d, a): s for u, d, a, s in db.sql("""
+        SELECT user_id, days_ago, app, sum(seconds) FROM (SELECT DISTINCT * FROM app_usage)
+        GROUP BY ALL HAVING sum(seconds) > 0""").fetchall()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-3 * want[k] for k in want)
 
 
 def test_fm_beats_base_rate(spark, small_dir):
