@@ -416,3 +416,14 @@ def shuffle_shards(spark: SparkSession, data_dir: str, epochs: int = 2, shards:
     w = Window.partitionBy("epoch", "shard").orderBy("_u", "event_id")
     return rows.select("event_id", "epoch", "shard",
                        ((F.row_number().over(w) - 1) / batch).cast("int").alias("batch"))
+
+
+def clip_scores(scores: DataFrame, floor: float = 0.0, cap: float = 4.0, threshold: float = 0.0,
+                replacement: float = 0.001) -> DataFrame:
+    """Scores (event_id, s) limited in three ways, each from s itself: raised to
+    the floor, lowered to the cap, replaced at or below a threshold.  Missing
+    scores give no row."""
+    s = F.col("s")
+    return scores.where(s.isNotNull() & ~F.isnan(s)).select(
+        "event_id", F.greatest(s, F.lit(floor)).alias("floored"), F.least(s, F.lit(cap)).alias("capped"),
+        F.when(s > threshold, s).otherwise(F.lit(replacement)).alias("replaced"))
