@@ -10,8 +10,9 @@ Candidate pairs are confirmed on the full shingle sets.
 
 A star may miss a link between two texts that both differ from the hub.  Texts
 whose buckets still hold several components therefore go through further
-passes with longer bands, hence smaller buckets, and other hubs, until a pass
-finds nothing new.
+passes with longer bands, hence smaller buckets.  There each component sends
+one text to a bucket, another one to each, so that a large component costs no
+more pairs than a single text.  Passes go on until one finds nothing new.
 """
 
 from __future__ import annotations
@@ -86,8 +87,8 @@ def shingle_sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _buckets(signatures: DataFrame, bands: int, rows: int, seed: int | None) -> DataFrame:
-    """(set_key, bucket) for each band of each signature.  Without a seed the
-    bands are adjacent bins; with one they are random bins."""
+    """(set_key, component, bucket) for each band of each signature.  Without a
+    seed the bands are adjacent bins; with one they are random bins."""
     if seed is None:
         chosen = np.arange(bands * rows).reshape(bands, rows)
     else:
@@ -102,22 +103,42 @@ def _buckets(signatures: DataFrame, bands: int, rows: int, seed: int | None) ->
                 sums = np.repeat(np.arange(bands, dtype=np.uint64)[None] << np.uint64(40), len(slots), axis=0)
                 for k in range(rows):
                     sums += mix(slots[:, chosen[:, k]].astype(np.uint64) + np.uint64(1)) * weights[k]
-            keys = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), bands)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(mix(sums).view(np.int64).ravel())],
-                                             ["set_key", "bucket"])
+            keys, components = (np.repeat(batch.column(k).to_numpy(zero_copy_only=False), bands) for k in (0, 2))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int64()), pa.array(components, pa.int64()),
+                 pa.array(mix(sums).view(np.int64).ravel())], ["set_key", "component", "bucket"])
+
+    return signatures.select("set_key", "signature", "component").mapInArrow(
+        spread, "set_key long, component long, bucket long")
+
 
-    return signatures.select("set_key", "signature").mapInArrow(spread, "set_key long, bucket long")
+def _shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets with several members, each with the bucket's hub: the
+    member with the smallest key."""
+    hubs = buckets.groupBy("bucket").agg(F.count("*").alias("members"), F.min("set_key").alias("hub"))
+    return buckets.join(hubs.where("members > 1").select("bucket", F.array("hub").alias("hubs")), "bucket")
 
 
-def _shared_buckets(buckets: DataFrame, masks: list[int]) -> DataFrame:
-    """The rows of buckets with several members, each with the bucket's hubs:
-    the members that come first after flipping the bits of each mask."""
-    hubs = buckets.groupBy("bucket").agg(
+def _component_buckets(buckets: DataFrame, seed: int) -> DataFrame:
+    """One member of each component in buckets that hold several components,
+    with up to six hubs: four of the largest component and two others."""
+    masks = np.random.default_rng(seed).integers(-2**63, 2**63, 4).tolist()
+    # Flipping bits by bucket and mask puts the members into another order each time.
+    flips = [F.col("bucket").bitwiseXOR(F.lit(mask)) for mask in masks]
+    senders = buckets.groupBy("bucket", "component").agg(
         F.count("*").alias("members"),
-        *[F.min(F.col("set_key").bitwiseXOR(F.lit(mask))).alias(f"h{k}") for k, mask in enumerate(masks)])
-    hubs = hubs.where("members > 1").select(
-        "bucket", F.array(*[F.col(f"h{k}").bitwiseXOR(F.lit(mask)) for k, mask in enumerate(masks)]).alias("hubs"))
-    return buckets.join(hubs, "bucket")
+        *[F.min(F.col("set_key").bitwiseXOR(flip)).alias(f"draw{k}") for k, flip in enumerate(flips)])
+    drawn = F.array(*[F.col(f"draw{k}").bitwiseXOR(flip) for k, flip in enumerate(flips)])
+    hubs = senders.groupBy("bucket").agg(
+        F.count("*").alias("components"), F.max(F.struct("members", "component", drawn.alias("drawn"))).alias("large"),
+        F.min("draw0").alias("low"), F.max("draw0").alias("high")).where("components > 1")
+    others = F.array(F.col("low").bitwiseXOR(flips[0]), F.col("high").bitwiseXOR(flips[0]))
+    sent = senders.select("bucket", "component", F.col("draw0").bitwiseXOR(flips[0]).alias("set_key"))
+    # The largest component needs no comparison with its own members.
+    met = F.when(F.col("component") == F.col("large.component"), F.col("others")).otherwise(
+        F.array_union("large.drawn", "others"))
+    return sent.join(hubs.select("bucket", "large", others.alias("others")), "bucket").select(
+        "bucket", "set_key", met.alias("hubs"))
 
 
 def _star_pairs(shared: DataFrame) -> DataFrame:
@@ -164,7 +185,8 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> Da
     sketches = stored(shingle_sketches(docs, width), "sketches")
     sets = sketches.where("set_key is not null").groupBy("set_key").agg(
         F.first("signature").alias("signature"), F.min("doc_id").alias("doc_id"))
-    shared = stored(_shared_buckets(_buckets(sets, FIRST_BANDS, FIRST_ROWS, None), [0]), "buckets")
+    single = sets.withColumn("component", F.col("set_key"))
+    shared = stored(_shared_buckets(_buckets(single, FIRST_BANDS, FIRST_ROWS, None)).drop("component"), "buckets")
 
     # One text for each set that shares a bucket; only these are compared.
     wanted = stored(sets.join(shared.select("set_key").distinct(), "set_key", "left_semi"), "candidates")
@@ -182,11 +204,7 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> Da
         unsettled = stored(named.join(
             shared.join(open_buckets, "bucket", "left_semi").select("set_key").distinct(), "set_key", "left_semi"),
             "unsettled")
-        masks = [int(x) for x in np.random.default_rng(seed).integers(-2**63, 2**63, 3)]
-        pairs = _star_pairs(_shared_buckets(_buckets(unsettled, LATER_BANDS, LATER_ROWS, seed), masks))
-        side = unsettled.select("set_key", "component")
-        pairs = pairs.join(side.toDF("a", "component_a"), "a").join(side.toDF("b", "component_b"), "b") \
-            .where("component_a <> component_b").select("a", "b")
+        pairs = _star_pairs(_component_buckets(_buckets(unsettled, LATER_BANDS, LATER_ROWS, seed), seed))
         found = cut_lineage(_confirmed(pairs, texts, width, share))
         if found.isEmpty():
             break
