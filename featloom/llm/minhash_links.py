@@ -9,10 +9,9 @@ members and a hub, so a bucket of n texts costs n pairs, never n squared.
 Candidate pairs are confirmed on the full shingle sets.
 
 A star may miss a link between two texts that both differ from the hub.  Texts
-whose buckets still hold several components therefore go through further
-passes with longer bands, hence smaller buckets.  There each component sends
-one text to a bucket, another one to each, so that a large component costs no
-more pairs than a single text.  Passes go on until one finds nothing new.
+whose buckets still hold several components are therefore settled exactly: all
+texts of different components that share one of their rarest shingles, so many
+that no similar pair can avoid it, are compared.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from featloom.llm.components import connected_components
 from featloom.llm.storage import stored
@@ -34,9 +34,7 @@ _BIN_SHIFT = np.uint64(56)
 _BORROW_ORDER = np.argsort(np.random.default_rng(5).random((BINS, BINS)), axis=1)
 # Bands of 5 bins, 26 of them: a pair at similarity 0.8 or more misses all with
 # a chance below 4e-5, one at 0.85 below 3e-7.
-FIRST_BANDS, FIRST_ROWS = 26, 5
-# Later passes: bands of 12 bins drawn at random.
-LATER_BANDS, LATER_ROWS = 120, 12
+BANDS, BAND_ROWS = 26, 5
 SLICE_ROWS = 1000
 
 
@@ -86,14 +84,9 @@ def shingle_sketches(docs: DataFrame, width: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, set_key long, signature binary")
 
 
-def _buckets(signatures: DataFrame, bands: int, rows: int, seed: int | None) -> DataFrame:
-    """(set_key, component, bucket) for each band of each signature.  Without a
-    seed the bands are adjacent bins; with one they are random bins."""
-    if seed is None:
-        chosen = np.arange(bands * rows).reshape(bands, rows)
-    else:
-        draw = np.random.default_rng(seed)
-        chosen = np.stack([draw.choice(BINS, rows, replace=False) for _ in range(bands)])
+def _buckets(signatures: DataFrame, bands: int, rows: int) -> DataFrame:
+    """(set_key, bucket) for each band of adjacent bins of each signature."""
+    chosen = np.arange(bands * rows).reshape(bands, rows)
     weights = np.random.default_rng(3).integers(1, 2**63, rows, dtype=np.uint64) | np.uint64(1)
 
     def spread(batches):
@@ -103,13 +96,11 @@ def _buckets(signatures: DataFrame, bands: int, rows: int, seed: int | None) ->
                 sums = np.repeat(np.arange(bands, dtype=np.uint64)[None] << np.uint64(40), len(slots), axis=0)
                 for k in range(rows):
                     sums += mix(slots[:, chosen[:, k]].astype(np.uint64) + np.uint64(1)) * weights[k]
-            keys, components = (np.repeat(batch.column(k).to_numpy(zero_copy_only=False), bands) for k in (0, 2))
+            keys = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), bands)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(components, pa.int64()),
-                 pa.array(mix(sums).view(np.int64).ravel())], ["set_key", "component", "bucket"])
+                [pa.array(keys, pa.int64()), pa.array(mix(sums).view(np.int64).ravel())], ["set_key", "bucket"])
 
-    return signatures.select("set_key", "signature", "component").mapInArrow(
-        spread, "set_key long, component long, bucket long")
+    return signatures.select("set_key", "signature").mapInArrow(spread, "set_key long, bucket long")
 
 
 def _shared_buckets(buckets: DataFrame) -> DataFrame:
@@ -119,33 +110,60 @@ def _shared_buckets(buckets: DataFrame) -> DataFrame:
     return buckets.join(hubs.where("members > 1").select("bucket", F.array("hub").alias("hubs")), "bucket")
 
 
-def _component_buckets(buckets: DataFrame, seed: int) -> DataFrame:
-    """One member of each component in buckets that hold several components,
-    with up to six hubs: four of the largest component and two others."""
-    masks = np.random.default_rng(seed).integers(-2**63, 2**63, 4).tolist()
-    # Flipping bits by bucket and mask puts the members into another order each time.
-    flips = [F.col("bucket").bitwiseXOR(F.lit(mask)) for mask in masks]
-    senders = buckets.groupBy("bucket", "component").agg(
-        F.count("*").alias("members"),
-        *[F.min(F.col("set_key").bitwiseXOR(flip)).alias(f"draw{k}") for k, flip in enumerate(flips)])
-    drawn = F.array(*[F.col(f"draw{k}").bitwiseXOR(flip) for k, flip in enumerate(flips)])
-    hubs = senders.groupBy("bucket").agg(
-        F.count("*").alias("components"), F.max(F.struct("members", "component", drawn.alias("drawn"))).alias("large"),
-        F.min("draw0").alias("low"), F.max("draw0").alias("high")).where("components > 1")
-    others = F.array(F.col("low").bitwiseXOR(flips[0]), F.col("high").bitwiseXOR(flips[0]))
-    sent = senders.select("bucket", "component", F.col("draw0").bitwiseXOR(flips[0]).alias("set_key"))
-    # The largest component needs no comparison with its own members.
-    met = F.when(F.col("component") == F.col("large.component"), F.col("others")).otherwise(
-        F.array_union("large.drawn", "others"))
-    return sent.join(hubs.select("bucket", "large", others.alias("others")), "bucket").select(
-        "bucket", "set_key", met.alias("hubs"))
-
-
 def _star_pairs(shared: DataFrame) -> DataFrame:
     pairs = shared.select(F.explode("hubs").alias("hub"), "set_key").where("hub <> set_key")
     return pairs.select(F.least("hub", "set_key").alias("a"), F.greatest("hub", "set_key").alias("b")).distinct()
 
 
+def _open_shingles(unsettled: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """(set_key, component, size, shingle, place) of the shingles that several
+    components hold.  place is the shingle's rank in its set when those of one
+    component come first and then the rarest."""
+
+    def spread(batches):
+        for batch in _slices(batches):
+            sets = list(shingle_sets(batch.column(2), width))
+            sizes = np.array([len(s) for s in sets])
+            keys, components = (np.repeat(batch.column(k).to_numpy(zero_copy_only=False), sizes) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int64()), pa.array(components, pa.int64()), pa.array(np.repeat(sizes, sizes), pa.int64()),
+                 pa.array(np.concatenate(sets).view(np.int64))], ["set_key", "component", "size", "shingle"])
+
+    rows = stored(texts.join(unsettled.select("set_key", "component"), "set_key").select("set_key", "component", "text")
+                  .mapInArrow(spread, "set_key long, component long, size long, shingle long"), "shingles")
+    held = rows.groupBy("shingle").agg(
+        F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high"))
+    own = Window.partitionBy("set_key")
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("sets", "shingle"))
+    return rows.join(held.where("low < high").select("shingle", "sets"), "shingle").withColumn("place", place).drop("sets")
+
+
+def _prefix_pairs(unsettled: DataFrame, texts: DataFrame, width: int, share: int) -> DataFrame:
+    """All pairs (a, b) of different components that can reach the similarity.
+
+    If the first shingle that two sets share is the k-th of a set, all they
+    share lies from there on.  So sets that are similar enough share one of
+    their first shingles, and for the smaller set fewer of them count.
+    """
+    left = F.col("size") - F.col("place") + 1
+    firsts = stored(_open_shingles(unsettled, texts, width).where(100 * left >= share * F.col("size"))
+                    .withColumn("left", left).drop("place"), "first-shingles")
+    # Two sets of different components are never both in a shingle's largest one.
+    largest = firsts.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
+    firsts = firsts.join(largest.where("components > 1"), "shingle").withColumn(
+        "inside", F.col("component") == F.col("largest")).select("shingle", "inside", "set_key", "component", "size", "left")
+    meets = F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(True), F.lit(False)))
+    small = firsts.where((100 + share) * F.col("left") >= 2 * share * F.col("size")).select(
+        "shingle", F.explode(meets).alias("inside"), F.col("set_key").alias("small"), F.col("component").alias("_component"),
+        F.col("size").alias("_size"), F.col("left").alias("_left"))
+    pairs = firsts.join(small, ["shingle", "inside"]).where(
+        (F.col("component") != F.col("_component")) & (F.struct("_size", "small") < F.struct("size", "set_key"))
+        & (100 * F.col("_size") >= share * F.col("size"))
+        & ((100 + share) * F.least("left", "_left") >= share * (F.col("size") + F.col("_size"))))
+    return pairs.select(F.least("small", "set_key").alias("a"), F.greatest("small", "set_key").alias("b")).distinct()
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, share: int) -> DataFrame:
     """The pairs (a, b) whose full sets meet 100 * intersection >= share * union."""
 
@@ -185,8 +203,7 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> Da
     sketches = stored(shingle_sketches(docs, width), "sketches")
     sets = sketches.where("set_key is not null").groupBy("set_key").agg(
         F.first("signature").alias("signature"), F.min("doc_id").alias("doc_id"))
-    single = sets.withColumn("component", F.col("set_key"))
-    shared = stored(_shared_buckets(_buckets(single, FIRST_BANDS, FIRST_ROWS, None)).drop("component"), "buckets")
+    shared = stored(_shared_buckets(_buckets(sets, BANDS, BAND_ROWS)), "buckets")
 
     # One text for each set that shares a bucket; only these are compared.
     wanted = stored(sets.join(shared.select("set_key").distinct(), "set_key", "left_semi"), "candidates")
@@ -194,22 +211,15 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> Da
 
     links = cut_lineage(_confirmed(_star_pairs(shared), texts, width, share))
     components = connected_components(links)
-    seed = 0
-    while True:
-        seed += 1
-        named = wanted.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-            "component", F.coalesce("component", "set_key"))
-        open_buckets = shared.select("set_key", "bucket").join(named.select("set_key", "component"), "set_key") \
-            .groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        unsettled = stored(named.join(
-            shared.join(open_buckets, "bucket", "left_semi").select("set_key").distinct(), "set_key", "left_semi"),
-            "unsettled")
-        pairs = _star_pairs(_component_buckets(_buckets(unsettled, LATER_BANDS, LATER_ROWS, seed), seed))
-        found = cut_lineage(_confirmed(pairs, texts, width, share))
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        components = connected_components(links)
+    named = wanted.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+        "component", F.coalesce("component", "set_key"))
+    open_buckets = shared.select("set_key", "bucket").join(named.select("set_key", "component"), "set_key") \
+        .groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    unsettled = stored(named.join(
+        shared.join(open_buckets, "bucket", "left_semi").select("set_key").distinct(), "set_key", "left_semi"),
+        "unsettled")
+    found = cut_lineage(_confirmed(_prefix_pairs(unsettled, texts, width, share), texts, width, share))
+    components = connected_components(links.union(found))
 
     members = sketches.select("doc_id", "n_shingles", "set_key")
     joined = sets.select("set_key", F.col("doc_id").alias("first_id")).join(

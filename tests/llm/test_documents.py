@@ -123,6 +123,15 @@ def test_near_copies_equal_all_pairs(docs, width, share):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
 
 
+def test_a_lone_near_copy_is_found_in_a_large_family(spark):
+    """2,500 made-up texts share a passage at similarity 0.843; one of them has a copy at 0.86."""
+    passage = " ".join(f"p{k}" for k in range(183))
+    own = lambda k, first, last: " ".join(f"a{k}x{j}" for j in range(first, last))
+    texts = [(k, f"{passage} {own(k, 0, 17)}") for k in range(2500)] + [(2500, f"{passage} {own(0, 0, 2)} {own(2500, 2, 17)}")]
+    found = minhash_links.link_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 1, 85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {k: k % 2500 for k in range(2501)}
+
+
 def test_shards_are_even_and_gapless(spark, docs, empty):
     many = spark.range(4000).selectExpr("id as doc_id", "if(id % 3 = 0, 'hot text', concat('t', id)) as text")
     shards = {}
