@@ -117,10 +117,13 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: fl
 
 
 def take_mix(docs: DataFrame, **settings) -> DataFrame:
-    """docs as often as the mix takes them: once for each time that it takes at
-    least half of the document.  Columns are unchanged; documents without words
-    are left out, and rows that share a doc_id all follow the largest."""
-    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    """docs as often as the mix takes them.  A part of a document becomes a whole
+    copy with a chance of its share, drawn from doc_id and seed, so that long
+    documents keep their source's proportion too.  Columns are unchanged;
+    documents without words are left out, and rows that share a doc_id all
+    follow the largest."""
+    draw = F.pmod(F.xxhash64(F.lit(settings.get("seed", 0)), "doc_id", F.lit("copies")), F.lit(2**20)) / 2**20
+    copies = F.floor(F.col("taken") / F.col("size") + draw).cast("int")
     takes = mix_documents(docs, **settings).where("taken > 0").groupBy("doc_id").agg(F.max(copies).alias("_copies"))
     takes = takes.where("_copies > 0").withColumnRenamed("doc_id", "_taken_id")
     plain, restore = set_aside(docs, "doc_id")

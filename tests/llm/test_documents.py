@@ -154,6 +154,12 @@ def test_mix_meets_targets(docs, empty):
     assert source_mix.mix_documents(empty).count() == 0
 
 
+def test_long_documents_keep_their_proportion(spark):
+    long = spark.range(80).selectExpr("id as doc_id", "if(id < 40, 'a', 'b') as source", "repeat('w ', 100000) as text")
+    copies = {r.source: r["count"] for r in source_mix.take_mix(long, weights=(1, 3), share=0.5).groupBy("source").count().collect()}
+    assert 4 <= copies.get("a", 0) <= 17 and 22 <= copies["b"] <= 37  # 10 and 30 are asked for
+
+
 def test_class_scores(docs, empty):
     marked = docs.selectExpr("doc_id", "text", "coalesce(doc_id % 7 = 2, false) as held_out")
     texts = [(i, WORDS.findall((t or "").replace("A", "a").replace("N", "n")) + [0]) for i, t, *_ in rows()]
