@@ -1,101 +1,122 @@
-"""Exact nearest neighbours by a grid join with a certified search block.
-
-Points are placed on a grid over their two widest coordinates; the cell edges are
-approximate quantiles of the reference points, so cells hold similar numbers
-of points even for skewed, heavy-tailed values.  A query first searches its own
-cell and the eight around it.  The best point found is exact when it is no
-farther than the nearest outer edge of the searched block, since any point
-outside the block differs by more than that in a grid coordinate.  Every other
-query takes an upper bound (its local best, or else the nearest of a small
-fixed sample of reference points) and searches exactly the block of cells that
-the bound can reach.  Both passes are equi-joins on cell ids; no pair outside
-the searched cells is formed.
+"""Exact nearest neighbours with a space-partitioning tree.
+
+The tree halves the reference points along their widest coordinate, again and again,
+until a leaf holds a few dozen.  It is laid out on a bounded sample, but every point
+goes to a leaf and every node gets the exact box around its points.  A query first
+searches its own leaf, which bounds its distance.  Then it walks down the tree, a
+join with the table of boxes for each step, and keeps only nodes whose box is not
+farther than that bound.  Only points in the leaves that are left are compared, so
+the result is exact.
+
+Equal points are one point, in the references as in the queries, so a point shared
+by a third of the rows costs no more than any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featloom.operators.ordering import bin_by_edges
-
-# Expected reference points per grid cell.
-POINTS_PER_CELL = 32
-# Reference points probed to bound queries with no candidate near them.
-SAMPLE_POINTS = 64
-_INF = float("inf")
-
-
-def _sq_dist(cols: Sequence[str]) -> Column:
-    return sum(((F.col(f"q_{c}") - F.col(f"r_{c}")) ** 2 for c in cols), F.lit(0.0))
+from featloom.session import cut_lineage
+
+LEAF_POINTS = 48
+# Points that lay out the tree, and the most halvings it has.
+SAMPLE_POINTS = 400_000
+MAX_DEPTH = 15
+# Halvings that one step of the walk passes.
+STEP = 3
+
+
+def _lay_out(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Coordinate and cut of every inner node; the children of node k are 2k (up to
+    the cut) and 2k + 1.  A node of equal points sends everything to 2k."""
+    axes, cuts = np.zeros(2**depth, np.int64), np.full(2**depth, np.inf)
+    own = {1: points}
+    for node in range(1, 2**depth):
+        here = own.pop(node)
+        if len(here) and (here.max(axis=0) > here.min(axis=0)).any():
+            axis = int(np.argmax(np.where(here.max(axis=0) > here.min(axis=0), here.std(axis=0) + 1e-300, -1)))
+            x = here[:, axis]
+            cut = np.median(x)
+            if cut >= x.max():
+                cut = x[x < x.max()].max()
+            axes[node], cuts[node] = axis, cut
+        low = here[:, axes[node]] <= cuts[node]
+        own[2 * node], own[2 * node + 1] = here[low], here[~low]
+    return axes, cuts
+
+
+class NeighborTree:
+    """The tree over reference rows: `points` (cols, leaf, best) with the least `best`
+    row of each distinct point, and `boxes` (parent, node, low, high) of every level."""
+
+    def __init__(self, refs: DataFrame, cols: Sequence[str], best: Column):
+        self.cols = list(cols)
+        points = cut_lineage(refs.groupBy(*cols).agg(F.min(best).alias("best")))
+        n = points.count()
+        self.depth = min(MAX_DEPTH, max(0, int(np.ceil(np.log2(max(n, 1) / LEAF_POINTS)))))
+        share = min(1.0, SAMPLE_POINTS / max(n, 1))
+        sample = points if share == 1.0 else points.where(F.rand(seed=5) < share)
+        self.axes, self.cuts = _lay_out(sample.select(*cols).toPandas().to_numpy(float).reshape(-1, len(self.cols)), self.depth)
+        self.points = cut_lineage(points.withColumn("leaf", self.leaf()))
+        sides = [F.min(c).alias(f"low_{c}") for c in cols] + [F.max(c).alias(f"high_{c}") for c in cols]
+        self.levels = [*range(STEP, self.depth, STEP), self.depth] if self.depth else []
+        leaves = cut_lineage(self.points.groupBy("leaf").agg(*sides))
+        self.boxes = []
+        for before, level in zip([0, *self.levels], self.levels):
+            node = F.shiftright("leaf", self.depth - level)
+            self.boxes.append(leaves.groupBy(node.alias("node")).agg(
+                *[F.min(f"low_{c}").alias(f"low_{c}") for c in cols], *[F.max(f"high_{c}").alias(f"high_{c}") for c in cols]
+            ).withColumn("parent", F.shiftright("node", level - before)))
+
+    def leaf(self) -> Column:
+        """The leaf that the coordinates of a row fall into."""
+        axes, cuts, depth = self.axes, self.cuts, self.depth
+
+        @F.pandas_udf("int")
+        def find(x: pd.DataFrame) -> pd.Series:
+            values, node = x.to_numpy(float), np.ones(len(x), np.int64)
+            for _ in range(depth):
+                node = 2 * node + (values[np.arange(len(x)), axes[node]] > cuts[node])
+            return pd.Series(node.astype(np.int32))
+
+        return find(F.struct(*self.cols))
+
+    def near_leaves(self, queries: DataFrame) -> DataFrame:
+        """queries (cols, bound) with each `node`, a leaf, whose box is within the
+        squared distance bound."""
+        ways = queries.withColumn("node", F.lit(1))
+        for boxes in self.boxes:
+            apart = sum((F.greatest(F.col(f"low_{c}") - F.col(c), F.col(c) - F.col(f"high_{c}"), F.lit(0.0)) ** 2
+                         for c in self.cols), F.lit(0.0))
+            # The box table has at most 2 ** MAX_DEPTH rows.
+            ways = ways.withColumnRenamed("node", "parent").join(F.broadcast(boxes), "parent").where(
+                apart <= F.col("bound")).select(*queries.columns, "node")
+        return ways
+
+    def closest(self, queries: DataFrame) -> DataFrame:
+        """(cols, found) for queries (cols, leaf) in their leaf; found is (d2, best)."""
+        points = self.points.select("leaf", "best", *[F.col(c).alias(f"r_{c}") for c in self.cols])
+        d2 = sum(((F.col(c) - F.col(f"r_{c}")) ** 2 for c in self.cols), F.lit(0.0))
+        return queries.join(points, "leaf").groupBy(*self.cols).agg(F.min(F.struct(d2.alias("d2"), "best")).alias("found"))
 
 
 def nearest(queries: DataFrame, refs: DataFrame, id_col: str, cols: Sequence[str],
             payload: Sequence[str] = ()) -> DataFrame:
     """For each query row: the reference row at least Euclidean distance over
-    ``cols`` (ties by smaller id).  Returns (id, neighbor_id, payload.., distance)."""
-    n = refs.count()
-    if not n:
-        return queries.select(F.col(id_col), *[F.lit(None).alias(x) for x in ("neighbor_id", *payload, "distance")])
-    per_axis = max(1, int((n / POINTS_PER_CELL) ** 0.5))
-    probs = [i / per_axis for i in range(1, per_axis)]
-    st = refs.agg(*[F.percentile_approx(c, probs, 10000).alias(c) for c in cols] if probs else [F.lit(1)],
-                  *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols]).first()
-    edges = {c: sorted(set(st[c])) if probs else [] for c in cols}
-    # grid the two widest coordinates: they dominate distances, so they prune most
-    gx, gy = sorted(cols, key=lambda c: -(st[f"_s_{c}"] or 0.0))[:2]
-    ex, ey = edges[gx], edges[gy]
-    # lower edge of cell i is E[i - 1], upper edge E[i]; outside the edges: +-inf
-    lo_x = F.array(*[F.lit(v) for v in [-_INF] + ex])
-    hi_x = F.array(*[F.lit(v) for v in ex + [_INF]])
-    lo_y = F.array(*[F.lit(v) for v in [-_INF] + ey])
-    hi_y = F.array(*[F.lit(v) for v in ey + [_INF]])
-    mx, my = len(ex), len(ey)
-
-    r = refs.select(F.col(id_col).alias("neighbor_id"), *[F.col(p).alias(f"n_{p}") for p in payload],
-                    *[F.col(c).alias(f"r_{c}") for c in cols],
-                    bin_by_edges(F.col(gx), ex).alias("cx"), bin_by_edges(F.col(gy), ey).alias("cy"))
-    q = queries.select(F.col(id_col).alias("qid"), *[F.col(c).alias(f"q_{c}") for c in cols],
-                       bin_by_edges(F.col(gx), ex).alias("qx"), bin_by_edges(F.col(gy), ey).alias("qy"))
-
-    def search(qs: DataFrame, x0: Column, x1: Column, y0: Column, y1: Column) -> DataFrame:
-        blk = (qs.withColumn("cx", F.explode(F.sequence(F.greatest(x0, F.lit(0)), F.least(x1, F.lit(mx)))))
-               .withColumn("cy", F.explode(F.sequence(F.greatest(y0, F.lit(0)), F.least(y1, F.lit(my))))))
-        j = blk.join(r, ["cx", "cy"])
-        return j.groupBy("qid").agg(F.min(F.struct(_sq_dist(cols).alias("d2"), "neighbor_id",
-                                                   *[F.col(f"n_{p}") for p in payload])).alias("b"))
-
-    def clear(x0: Column, x1: Column, y0: Column, y1: Column) -> Column:
-        """Distance from the query to the nearest outer edge of a block of cells."""
-        qx, qy = F.col(f"q_{gx}"), F.col(f"q_{gy}")
-
-        def at(arr: Column, i: Column, last: int) -> Column:
-            return F.element_at(arr, F.least(F.greatest(i, F.lit(0)), F.lit(last)) + 1)
-
-        return F.least(qx - at(lo_x, x0, mx), at(hi_x, x1, mx) - qx, qy - at(lo_y, y0, my), at(hi_y, y1, my) - qy)
-
-    qx, qy = F.col("qx"), F.col("qy")
-    first = search(q, qx - 1, qx + 1, qy - 1, qy + 1)
-    scored = q.join(first, "qid", "left").withColumn(
-        "_clear", clear(qx - 1, qx + 1, qy - 1, qy + 1))
-    # strictly inside, so a point at the same distance outside the block cannot exist
-    done = scored.where(F.col("b").isNotNull() & (F.sqrt(F.col("b.d2")) < F.col("_clear"))).select("qid", "b")
-    sample = r.orderBy(F.xxhash64("neighbor_id")).limit(SAMPLE_POINTS).select(*[f"r_{c}" for c in cols]).collect()
-    probe = F.array(*[F.array(*[F.lit(float(row[f"r_{c}"])) for c in cols]) for row in sample])
-    probe_d2 = F.array_min(F.transform(probe, lambda p: sum(
-        ((F.col(f"q_{c}") - p[i]) ** 2 for i, c in enumerate(cols)), F.lit(0.0))))
-    bound = F.sqrt(F.coalesce(F.col("b.d2"), probe_d2))
-    pending = (scored.where(F.col("b").isNull() | (F.sqrt(F.col("b.d2")) >= F.col("_clear")))
-               .withColumn("_d", bound)
-               .withColumn("_x0", bin_by_edges(F.col(f"q_{gx}") - F.col("_d"), ex))
-               .withColumn("_x1", bin_by_edges(F.col(f"q_{gx}") + F.col("_d"), ex))
-               .withColumn("_y0", bin_by_edges(F.col(f"q_{gy}") - F.col("_d"), ey))
-               .withColumn("_y1", bin_by_edges(F.col(f"q_{gy}") + F.col("_d"), ey))
-               .drop("b", "_clear"))
-    second = search(pending, F.col("_x0"), F.col("_x1"), F.col("_y0"), F.col("_y1"))
-    out = done.unionByName(second)
-    return out.select(F.col("qid").alias(id_col), F.col("b.neighbor_id").alias("neighbor_id"),
-                      *[F.col(f"b.n_{p}").alias(p) for p in payload],
-                      F.sqrt(F.col("b.d2")).alias("distance"))
+    ``cols`` (ties by smaller id).  Returns (id, neighbor_id, payload.., distance),
+    with nulls if there are no references.  Coordinates must not be null."""
+    number = [F.col(c).cast("double").alias(c) for c in cols]
+    refs = refs.select(F.col(id_col), *payload, *number)
+    queries = queries.select(F.col(id_col), *number)
+    tree = NeighborTree(refs, cols, F.struct(F.col(id_col).alias("neighbor_id"), *payload))
+    points = queries.select(*cols).distinct().withColumn("leaf", tree.leaf())
+    first = cut_lineage(tree.closest(points).withColumn("bound", F.col("found.d2")))
+    others = tree.near_leaves(first.select(*cols, "bound")).select(*cols, F.col("node").alias("leaf"))
+    found = first.select(*cols, "found").union(tree.closest(others)).groupBy(*cols).agg(F.min("found").alias("found"))
+    return queries.join(found, list(cols), "left").select(
+        id_col, "found.best.neighbor_id", *[F.col(f"found.best.{p}").alias(p) for p in payload], F.sqrt("found.d2").alias("distance"))

@@ -47,6 +47,17 @@ def align_feature_space(vocab: DataFrame, families: Sequence[str]) -> DataFrame:
                     "family", "token", F.concat_ws(":", "family", "token").alias("name")))
 
 
+def extend_feature_space(aligned: DataFrame, vocab: DataFrame, families: Sequence[str]) -> DataFrame:
+    """The aligned space with the unseen tokens of a newer vocabulary behind it.
+
+    Tokens that have an id keep it, also if the newer vocabulary lacks them, so
+    samples encoded with either space agree on all old ids."""
+    fresh = align_feature_space(vocab.join(aligned, ["family", "token"], "left_anti"), families)
+    placed = row_positions(fresh.withColumnRenamed("feature_id", "_sparse"), ["_sparse"], name="_at")
+    return aligned.select("feature_id", "family", "token", "name").unionByName(placed.select(
+        (F.lit(space_width(aligned)) + F.col("_at")).cast("int").alias("feature_id"), "family", "token", "name"))
+
+
 def space_width(aligned: DataFrame) -> int:
     """Number of ids in an aligned feature space."""
     return int(aligned.agg(F.coalesce(F.max("feature_id"), F.lit(0))).first()[0])

@@ -83,14 +83,17 @@ def pairwise_ratio_product(spark: SparkSession, data_dir: str,
     return df.select("event_id", F.inline(F.array(*pairs)))
 
 
+def bin_of(x: Column) -> Column:
+    """Index of the right-closed bin of x; null above the last edge."""
+    b = F.when(x <= FIXED_BIN_EDGES[0], F.lit(0))
+    for i, edge in enumerate(FIXED_BIN_EDGES[1:], 1):
+        b = b.when(x <= edge, F.lit(i))
+    return b
+
+
 def fixed_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right-closed bins of f2 into class indexes; null above the last edge."""
-    df = payments(spark, data_dir)
-    x = F.col("f2")
-    b = None
-    for i, edge in enumerate(FIXED_BIN_EDGES):
-        b = F.when(x <= edge, F.lit(i)) if b is None else b.when(x <= edge, F.lit(i))
-    return df.select("event_id", b.alias("bin"))
+    return payments(spark, data_dir).select("event_id", bin_of(F.col("f2")).alias("bin"))
 
 
 def interaction_features(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:

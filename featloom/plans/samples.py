@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from featloom.functions.money import enc
 from featloom.operators.history import DEFAULT_CUTOFF, label_loans, ts_lit
-from featloom.operators.vocabulary import (align_feature_space, densify, encode_tokens, fit_vocabulary,
-                                           keep_id_ranges, merge_pairs, pairs_from_columns, space_width)
+from featloom.operators.vocabulary import (align_feature_space, densify, encode_tokens, extend_feature_space,
+                                           fit_vocabulary, keep_id_ranges, merge_pairs, pairs_from_columns, space_width)
 from featloom.plans.lending import LOOKBACK_DAYS, lookback
 from featloom.session import configure, output_dir
+from featloom.sources.fitted import FittedStore
 from featloom.sources.libsvm import read_lines, sample_line
 from featloom.sources.tables import read_table
 
@@ -141,16 +142,23 @@ def densify_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.select("uid", "label", densify(F.col("features"), width + len(LOOKBACK_DAYS)).alias("dense"))
 
 
-def fitted_state_store(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Save the fitted id space as a table and reload it for later scoring runs."""
-    space = fitted_space(spark, data_dir)
-    path = out_path or output_dir(spark, "feature_space")
-    space.write.mode("overwrite").parquet(path)
-    return load_state(spark, path)
+def fitted_state_store(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """The id space kept in a store; fitted to the tables only if the store has none.
+
+    Later runs get the stored ids, whatever the tables hold by then."""
+    store = FittedStore(spark, store_path or output_dir(spark, "feature-space"))
+    return store.table("feature-space", lambda: fitted_space(spark, data_dir)).select(
+        F.col("feature_id").cast("int"), "family", "token", "name")
 
 
-def load_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(F.col("feature_id").cast("int"), "family", "token", "name")
+def refresh_state(spark: SparkSession, data_dir: str, store_path: str) -> DataFrame:
+    """Save a new version of the stored id space that also has ids for tokens first
+    seen in these tables; ids given before stay."""
+    store = FittedStore(spark, store_path)
+    if store.versions("feature-space"):
+        store.save_table("feature-space", extend_feature_space(
+            store.load_table("feature-space"), fit_vocabulary_job(spark, data_dir), FAMILIES))
+    return fitted_state_store(spark, data_dir, store_path)
 
 
 def write_dictionary(space: DataFrame, path: str) -> None:
