@@ -1,73 +1,108 @@
-"""Trade prediction for ad impressions with a factorization machine."""
+"""Trade prediction for ad impressions with a factorization machine.
+
+Every value of every field has an id of its own, given by a table that is joined to
+the impressions, however rare the value.  The machine adds a weight for each value
+and a product of short factors for each pair of values.  How strongly the weights are
+held back, and how far the pairs count, is chosen on a part of the training rows that
+the models have not seen.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import FMClassifier, LogisticRegression
+from pyspark.ml.classification import FMClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featloom.operators.models import SEED, p_one, training_table
+from featloom.functions.hashing import unit_hash
+from featloom.operators.metrics import log_loss
+from featloom.operators.models import SEED, classifier, parallel_fits, training_table
+from featloom.operators.ordering import row_positions
 from featloom.session import configure
+from featloom.sources.libsvm import PAIRS, sparse_vector
 from featloom.sources.tables import read_table
 
 # Categorical fields crossed by the factorization machine.
 FM_FIELDS = ["item_id", "item_brand_id", "shop_id", "user_gender_id", "user_age_level", "context_page_id"]
+# Settings compared on the inner split: penalty of the weights, share of the pair term.
+PENALTIES = [0.001, 0.003, 0.01, 0.03]
+PAIR_SHARES = [0.0, 0.25, 0.5, 1.0]
+INNER_SHARE = 0.25
 
 
-# Values seen in fewer training rows than this share one 'rare' level.
-MIN_LEVEL_ROWS = 20
+def _values(rows: DataFrame, fields=FM_FIELDS) -> DataFrame:
+    """(instance_id, field, value), one row per field."""
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields])
+    return rows.select("instance_id", F.explode(pairs).alias("v")).select("instance_id", "v.*")
 
 
-def pool_rare(train: DataFrame, rows: DataFrame, fields=FM_FIELDS, min_rows: int = MIN_LEVEL_ROWS) -> DataFrame:
-    """Replace levels with fewer than ``min_rows`` training rows by '__rare__'."""
-    out = rows
-    for f in fields:
-        common = train.groupBy(f).count().where(F.col("count") >= min_rows).select(f, F.lit(True).alias("_keep"))
-        out = (out.join(common, f, "left")
-               .withColumn(f, F.when(F.col("_keep"), F.col(f)).otherwise(F.lit("__rare__"))).drop("_keep"))
-    return out
+def level_ids(train: DataFrame, fields=FM_FIELDS) -> DataFrame:
+    """(field, value, id): ids from 0 without gaps, one for each value in the training rows."""
+    levels = _values(train, fields).where("value is not null").select("field", "value").distinct()
+    levels = levels.withColumn("_h", F.xxhash64("field", "value").cast("double"))
+    return training_table(row_positions(levels, ["_h", "field", "value"], name="id").select(
+        "field", "value", (F.col("id") - 1).cast("int").alias("id")))
 
 
-def fm_pipeline(fields=FM_FIELDS, factors: int = 2) -> Pipeline:
-    idx = [StringIndexer(inputCol=f, outputCol=f"_i_{f}", handleInvalid="keep") for f in fields]
-    ohe = OneHotEncoder(inputCols=[f"_i_{f}" for f in fields], outputCols=[f"_o_{f}" for f in fields],
-                        handleInvalid="keep")
-    asm = VectorAssembler(inputCols=[f"_o_{f}" for f in fields], outputCol="features")
-    fm = FMClassifier(labelCol="label", featuresCol="features", factorSize=factors, maxIter=100,
-                      stepSize=0.1, regParam=0.05, solver="gd", seed=SEED)
-    return Pipeline(stages=[*idx, ohe, asm, fm])
+def encode_levels(rows: DataFrame, ids: DataFrame, width: int, fields=FM_FIELDS) -> DataFrame:
+    """rows (instance_id unique) with a sparse vector `features` of their values;
+    values without an id are left out."""
+    known = _values(rows, fields).join(ids, ["field", "value"]).groupBy("instance_id").agg(
+        F.sort_array(F.collect_list(F.struct("id", F.lit(1.0).alias("value")))).cast(PAIRS).alias("_pairs"))
+    return rows.join(known, "instance_id", "left").withColumn("features", sparse_vector(F.col("_pairs"), width)).drop("_pairs")
 
 
-def fit_interaction_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Factorization machine over one-hot ad fields, trained on labelled
-    impressions; impressions without a label are scored."""
-    configure(spark)
-    ads = read_table(spark, data_dir, "ad_impressions").select(
-        "instance_id", "is_trade", *[F.col(f).cast("string").alias(f) for f in FM_FIELDS])
-    labelled = ads.where(F.col("is_trade").isin(0, 1)).withColumn("label", F.col("is_trade").cast("double"))
-    train = training_table(pool_rare(labelled, labelled))
-    model = fit_calibrated(train)
-    score = pool_rare(labelled, ads.where(F.col("is_trade") == -1))
-    return score_calibrated(model, score).select("instance_id", "score")
+def _with_terms(linear: list, pairs, rows: DataFrame) -> DataFrame:
+    """rows with the linear term of each penalty and the pair term."""
+    for k, model in enumerate(linear):
+        rows = model.transform(rows).withColumn(f"_linear{k}", vector_to_array("rawPrediction")[1]).drop(
+            "rawPrediction", "probability", "prediction")
+    return pairs.transform(rows).withColumn("_pairs", vector_to_array("rawPrediction")[1] - pairs.intercept).drop(
+        "rawPrediction", "probability", "prediction")
+
+
+def _score(k: int, share: float) -> Column:
+    return 1 / (1 + F.exp(-(F.col(f"_linear{k}") + share * F.col("_pairs"))))
+
 
+def _fit_terms(train: DataFrame, penalties: list[float]) -> tuple[list, object]:
+    linear = parallel_fits(lambda r: classifier("logistic", regParam=r).fit(train), penalties)
+    pairs = FMClassifier(factorSize=4, fitLinear=False, regParam=0.01, stepSize=0.02, maxIter=40, initStd=0.05, seed=SEED)
+    return linear, pairs.fit(train)
 
-def _margin(model, df: DataFrame) -> DataFrame:
-    raw = vector_to_array("rawPrediction")
-    out = model.transform(df).withColumn("_margin", raw[1] - raw[0]).drop("rawPrediction", "probability", "prediction")
-    return VectorAssembler(inputCols=["_margin"], outputCol="_mv").transform(out)
 
+def fit_factor_model(train: DataFrame) -> tuple:
+    """(linear model, pair model, share) for rows (instance_id, label, features).
 
-def fit_calibrated(train: DataFrame):
-    """The FM and a logistic calibration of its margin (Platt scaling), both
-    fitted on the training rows."""
-    fm = fm_pipeline().fit(train)
-    cal = LogisticRegression(featuresCol="_mv", labelCol="label", regParam=0.0).fit(_margin(fm, train))
-    return fm, cal
+    All settings are compared by log loss on a quarter of the rows after fitting to
+    the others; the best one is then fitted to all rows."""
+    inner = unit_hash(F.col("instance_id"), seed=SEED + 1) < INNER_SHARE
+    seen = _with_terms(*_fit_terms(training_table(train.where(~inner)), PENALTIES), train.where(inner))
+    settings = [(k, share) for k in range(len(PENALTIES)) for share in PAIR_SHARES]
+    losses = seen.agg(*[F.avg(log_loss(_score(*s), F.col("label"))) for s in settings]).first()
+    k, share = settings[min(range(len(settings)), key=lambda i: losses[i] if losses[i] is not None else 0.0)]
+    (linear,), pairs = _fit_terms(train, [PENALTIES[k]])
+    return linear, pairs, share
 
 
-def score_calibrated(model, df: DataFrame) -> DataFrame:
-    fm, cal = model
-    return cal.transform(_margin(fm, df)).withColumn("score", p_one())
+def score_factor_model(model: tuple, rows: DataFrame) -> DataFrame:
+    """(instance_id, score) of encoded rows."""
+    linear, pairs, share = model
+    return _with_terms([linear], pairs, rows).select("instance_id", _score(0, share).alias("score"))
+
+
+def train_and_score(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Scores of rows by a machine fitted to the impressions in train."""
+    ids = level_ids(train)
+    width = max(ids.count(), 1)
+    labelled = train.withColumn("label", F.col("is_trade").cast("double"))
+    table = training_table(encode_levels(labelled, ids, width).select("instance_id", "label", "features"))
+    return score_factor_model(fit_factor_model(table), encode_levels(rows, ids, width))
+
+
+def fit_interaction_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factorization machine over one-hot ad fields, trained on labelled
+    impressions; impressions without a label are scored."""
+    configure(spark)
+    ads = read_table(spark, data_dir, "ad_impressions").select("instance_id", "is_trade", *FM_FIELDS)
+    return train_and_score(ads.where(F.col("is_trade").isin(0, 1)), ads.where(F.col("is_trade") == -1))

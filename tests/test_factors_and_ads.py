@@ -29,20 +29,18 @@ def test_tensor_holds_every_app_and_day(spark, small_dir):
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-3 * want[k] for k in want)
 
 
-def test_fm_beats_base_rate(spark, small_dir):
-    ads = read_table(spark, small_dir, "ad_impressions").where(F.col("is_trade").isin(0, 1)).select(
-        "instance_id", F.col("is_trade").cast("double").alias("label"),
-        *[F.col(f).cast("string").alias(f) for f in ad_models.FM_FIELDS])
+def test_fm_beats_base_rate(spark, data_root):
+    ads = read_table(spark, f"{data_root}/sf0.1", "ad_impressions").where(F.col("is_trade").isin(0, 1))
     hold = unit_hash(F.col("instance_id")) < 0.2
-    train, test = ads.where(~hold), ads.where(hold)
-    train, test = ad_models.pool_rare(train, train), ad_models.pool_rare(train, test)
-    rate = train.agg(F.avg("label")).first()[0]
-    model = ad_models.fit_calibrated(train)
-    scored = ad_models.score_calibrated(model, test)
-    fm = scored.agg(F.avg(log_loss(F.col("score"), F.col("label")))).first()[0]
-    base = test.agg(F.avg(log_loss(F.lit(rate), F.col("label")))).first()[0]
-    # the ad fields carry little signal on these tables: the calibrated model
-    # matches the training trade rate rather than beating it (see the notes)
-    assert fm < base * 1.01
-    out = ad_models.fit_interaction_models(spark, small_dir)
-    assert out.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+    rate = ads.where(~hold).agg(F.avg("is_trade")).first()[0]
+    scored = ad_models.train_and_score(ads.where(~hold), ads.where(hold)).join(ads, "instance_id")
+    loss = lambda score: F.avg(log_loss(score, F.col("is_trade")))
+    found = scored.agg(loss(F.col("score")).alias("fm"), loss(F.lit(rate)).alias("base"), F.min("score"), F.max("score")).first()
+    assert found.fm < found.base and 0 <= found[2] <= found[3] <= 1
+
+
+def test_every_level_has_its_own_id(spark, small_dir):
+    ads = read_table(spark, small_dir, "ad_impressions")
+    ids = ad_models.level_ids(ads).collect()
+    values = ads.select(*[F.count_distinct(f) for f in ad_models.FM_FIELDS]).first()
+    assert sorted(r.id for r in ids) == list(range(sum(values)))
