@@ -21,6 +21,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Python workers get rows by size, so batches of long texts fit in memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
