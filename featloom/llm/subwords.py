@@ -17,8 +17,9 @@ import numpy as np
 import regex
 import tiktoken
 
-# Distinct words kept per Python worker, about 150 bytes each.
-WORDS_KEPT = 500_000
+# Bytes of words and ids kept per Python worker, and what each entry costs besides.
+BYTES_KEPT = 48 << 20
+ENTRY_BYTES = 130
 WORD_END = "</w>"
 # Latin-1 characters other than controls and white space.
 _PLAIN = regex.compile(r"[!-~\xa1-\xff]+")
@@ -54,6 +55,7 @@ class WordEncoder:
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         self.known: dict[bytes, bytes] = {}
+        self.bytes_known = 0
 
     def _merger(self, settings: dict) -> tiktoken.Encoding | None:
         """The same merges for tiktoken; the byte 1 stands for a word's end."""
@@ -76,10 +78,10 @@ class WordEncoder:
 
     def learn(self, words: set[bytes]) -> None:
         """Encode the words that are not known yet."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > WORDS_KEPT:
+        if self.bytes_known > BYTES_KEPT:
             self.known.clear()
-            new = list(words)
+            self.bytes_known = 0
+        new = [w for w in words if w not in self.known]
         plain, other = [], []
         for word in new:
             text = word.decode("utf-8", "replace")
@@ -97,6 +99,7 @@ class WordEncoder:
             part = other[start:start + 1000]
             for (word, _), ids in zip(part, self._library([t for _, t in part]), strict=True):
                 self.known[word] = np.array(ids, np.int32).tobytes()
+        self.bytes_known += sum(len(w) + len(self.known[w]) + ENTRY_BYTES for w in new)
 
     def decode(self, ids: np.ndarray) -> str:
         """The library's decode(ids, skip_special_tokens=False)."""
