@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.llm.bpe_chunks import encode_documents
+from featloom.llm.storage import stored
 from featloom.session import configure, output_dir
 
 END_ID = 1
@@ -54,10 +55,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
                 ["part", "local_start", "doc_id", "n_tokens", "ids"])
             position += int(bounds[-1])
 
-    ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
-        .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    coded = encode_documents(ordered, tokenizer_file).select("doc_id", "ids")
-    coded.mapInArrow(place, "part int, local_start long, doc_id long, n_tokens long, ids array<int>") \
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Encoding and sorting never share a task, nor their memory.
+    coded = stored(encode_documents(texts, tokenizer_file).select("doc_id", "ids"), "unsorted-ids")
+    coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(place, "part int, local_start long, doc_id long, n_tokens long, ids array<int>") \
         .write.options(**WRITE_OPTIONS).parquet(path)
 
 
@@ -66,9 +67,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before.  The positions come from one small row per file."""
     rows = spark.read.parquet(path)
     files = rows.groupBy("part").agg(F.max(F.col("local_start") + F.col("n_tokens")).alias("size"))
-    # One row a file: a running total over them is small at any scale.
+    # One row a file: a running total over them is small at any scale, and so is a broadcast.
     files = files.selectExpr("part", "sum(size) over (order by part) - size as file_start")
-    return rows.join(files, "part").select(
+    return rows.join(F.broadcast(files), "part").select(
         "doc_id", (F.col("file_start") + F.col("local_start")).alias("start"), "n_tokens", "ids")
 
 
