@@ -48,7 +48,7 @@ def encode_levels(rows: DataFrame, ids: DataFrame, width: int, fields=FM_FIELDS)
     """rows (instance_id unique) with a sparse vector `features` of their values;
     values without an id are left out."""
     known = _values(rows, fields).join(ids, ["field", "value"]).groupBy("instance_id").agg(
-        F.sort_array(F.collect_list(F.struct("id", F.lit(1.0).alias("value")))).cast(PAIRS).alias("_pairs"))
+        F.sort_array(F.collect_set(F.struct("id", F.lit(1.0).alias("value")))).cast(PAIRS).alias("_pairs"))
     return rows.join(known, "instance_id", "left").withColumn("features", sparse_vector(F.col("_pairs"), width)).drop("_pairs")
 
 
