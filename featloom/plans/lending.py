@@ -445,7 +445,7 @@ def recency_weighted(loans: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFram
     hist = history_loans(loans, cutoff).withColumn(
         "_k", month_index(ts_lit(cutoff)) - month_index(F.col("loan_time")))
     weights = F.array(*[F.lit(w) for w in RECENCY_WEIGHTS])
-    w = F.coalesce(F.try_element_at(weights, F.col("_k").cast("int")), F.lit(0.0))
+    w = F.coalesce(F.get(weights, F.col("_k").cast("int") - 1), F.lit(0.0))
     return hist.groupBy("uid").agg(enc(F.sum(F.col("A") * w)).alias("weighted_sum"))
 
 

@@ -328,14 +328,15 @@ def match_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled payments sampled so their weekday mix matches the unlabelled ones.
 
     Keep probability per stratum is q_s / p_s scaled so the largest is 1; the
-    draw is a seeded hash of the id, so the sample is reproducible."""
+    draw is a seeded hash of the id, so the sample is reproducible.  A weekday
+    without labelled payments has nothing to sample and is left out."""
     df = payments(spark, data_dir).withColumn("stratum", _weekday_of_day(F.col("event_day")))
     unl = F.col("label") == -1
     lab = F.col("label").isin(0, 1)
     shares = df.groupBy("stratum").agg(F.count_if(unl).alias("u"), F.count_if(lab).alias("l"))
     w = _w()
     ratio = shares.select("stratum", ((F.col("u") / F.sum("u").over(w))
-                                      / (F.col("l") / F.sum("l").over(w))).alias("r"))
+                                      / (F.nullif(F.col("l"), F.lit(0)) / F.sum("l").over(w))).alias("r"))
     probs = ratio.select("stratum", (F.col("r") / F.max("r").over(w)).alias("keep_p"))
     return (df.where(lab).join(F.broadcast(probs), "stratum")
             .where(unit_hash(F.col("event_id")) < F.col("keep_p"))

@@ -93,3 +93,11 @@ def test_chain_segments_do_not_change_results(spark, request, which):
 
 def test_odd_chains_match_sql(spark, odd_dir):
     assert_same(lending.chain_running_sum(spark, odd_dir), duck(odd_dir).sql(S.CHAIN_RUNNING_SUM_SQL).df(), None)
+
+
+def test_recency_weights_with_a_cutoff_inside_a_month(spark):
+    """Loans of the cutoff's own month have no weight."""
+    loans = spark.sql("""SELECT 1L AS uid, timestamp(day) AS loan_time, log(5, 101) AS loan_amount, 1 AS plannum
+                         FROM VALUES ('2025-01-03'), ('2024-12-05'), ('2024-10-05'), ('2024-06-01') AS t(day)""")
+    found = lending.recency_weighted(loans, "2025-01-15").first().weighted_sum
+    assert abs(5 ** found - 1 - 100 * (4 + 1)) < 1e-6

@@ -80,3 +80,12 @@ def test_prediction_dependence_bounds(spark, small_dir):
     rows = P.prediction_dependence(df, ["f1", "f4", "f7", "f10"]).collect()
     assert len(rows) == 6
     assert all(r["nmi"] is None or -1e-9 <= r["nmi"] <= 1 + 1e-9 for r in rows)
+
+
+def test_weekday_without_labels_is_left_out(spark, tiny_dir, tmp_path):
+    from featloom.plans.payments import _weekday_of_day, match_distribution, payments
+    from pyspark.sql import functions as F
+    rows = payments(spark, tiny_dir).where((F.col("label") == -1) | (_weekday_of_day(F.col("event_day")) != 3))
+    rows.write.parquet(f"{tmp_path}/payments.parquet")
+    found = {r.stratum for r in match_distribution(spark, str(tmp_path)).select("stratum").distinct().collect()}
+    assert found and 3 not in found
