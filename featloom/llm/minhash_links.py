@@ -8,10 +8,10 @@ similar texts into shared buckets.  A bucket offers only the edges between its
 members and a hub, so a bucket of n texts costs n pairs, never n squared.
 Candidate pairs are confirmed on the full shingle sets.
 
-A star may miss a link between two texts that both differ from the hub.  Texts
-whose buckets still hold several components are therefore settled exactly: all
-texts of different components that share one of their rarest shingles, so many
-that no similar pair can avoid it, are compared.
+A star may miss a link between two texts that both differ from the hub.  Buckets
+that still hold several components are therefore settled exactly: their members
+of different components are compared inside the tasks, in blocks, and only links
+that join two components come out.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from featloom.llm.components import connected_components
 from featloom.llm.storage import stored
@@ -36,6 +35,8 @@ _BORROW_ORDER = np.argsort(np.random.default_rng(5).random((BINS, BINS)), axis=1
 # a chance below 4e-5, one at 0.85 below 3e-7.
 BANDS, BAND_ROWS = 26, 5
 SLICE_ROWS = 1000
+# Shingles in a block of a bucket's members: 4 MB of hashes.
+BLOCK_SHINGLES = 500_000
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -115,53 +116,92 @@ def _star_pairs(shared: DataFrame) -> DataFrame:
     return pairs.select(F.least("hub", "set_key").alias("a"), F.greatest("hub", "set_key").alias("b")).distinct()
 
 
-def _open_shingles(unsettled: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """(set_key, component, size, shingle, place) of the shingles that several
-    components hold.  place is the shingle's rank in its set when those of one
-    component come first and then the rarest."""
+def _open_members(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """(bucket, set_key, component) of the buckets that hold several components.
+    Of buckets with the same members one is enough."""
+    members = shared.select("set_key", "bucket").join(components, "set_key")
+    buckets = members.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
+        F.sum(F.xxhash64("set_key").cast("decimal(20,0)")).alias("print"))
+    chosen = buckets.where("low < high").groupBy("members", "print").agg(F.min("bucket").alias("bucket"))
+    return members.join(chosen, "bucket", "left_semi").select("bucket", "set_key", "component")
 
-    def spread(batches):
-        for batch in _slices(batches):
-            sets = list(shingle_sets(batch.column(2), width))
-            sizes = np.array([len(s) for s in sets])
-            keys, components = (np.repeat(batch.column(k).to_numpy(zero_copy_only=False), sizes) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()), pa.array(components, pa.int64()), pa.array(np.repeat(sizes, sizes), pa.int64()),
-                 pa.array(np.concatenate(sets).view(np.int64))], ["set_key", "component", "size", "shingle"])
 
-    rows = stored(texts.join(unsettled.select("set_key", "component"), "set_key").select("set_key", "component", "text")
-                  .mapInArrow(spread, "set_key long, component long, size long, shingle long"), "shingles")
-    held = rows.groupBy("shingle").agg(
-        F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high"))
-    own = Window.partitionBy("set_key")
-    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("sets", "shingle"))
-    return rows.join(held.where("low < high").select("shingle", "sets"), "shingle").withColumn("place", place).drop("sets")
+def _dealt(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(bucket, cell, set_key, component, shingles): every two members of
+    different components meet in a cell of about two blocks.
 
+    The largest component of a bucket is dealt into blocks of its own, which meet
+    only the blocks of the others, so a family that is linked already costs one
+    copy of its sets for each block of strangers.
+    """
+    sized = members.join(sets.select("set_key", (F.octet_length("shingles") / 8).alias("size")), "set_key")
+    largest = sized.groupBy("bucket", "component").agg(F.sum("size").alias("size")).groupBy("bucket").agg(
+        F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("size"))
+    largest = largest.select(
+        "bucket", F.col("top.component").alias("largest"), F.ceil(F.col("top.size") / BLOCK_SHINGLES).alias("inner"),
+        F.ceil((F.col("size") - F.col("top.size")) / BLOCK_SHINGLES).alias("outer"))
+    own = "pmod(xxhash64(set_key), if(component = largest, inner, outer))"
+    cells = """if(component = largest,
+        transform(sequence(0, outer - 1), o -> o * inner + own),
+        concat(transform(sequence(0, inner - 1), i -> own * inner + i),
+               transform(filter(sequence(0, outer - 1), o -> o <> own),
+                         o -> outer * inner + least(o, own) * outer + greatest(o, own))))"""
+    placed = members.join(largest, "bucket").withColumn("own", F.expr(own)).select(
+        "bucket", F.explode(F.expr(cells)).alias("cell"), "set_key", "component")
+    return placed.join(sets, "set_key").select("bucket", "cell", "set_key", "component", "shingles")
+
+
+def joining_links(sets: list[np.ndarray], components: np.ndarray, share: int) -> list[tuple[int, int]]:
+    """Pairs of positions that are similar enough and join two components; with
+    them, all sets that links connect are connected.
+
+    Each set outside the largest component is compared with all others at once,
+    unless links have joined it to that component: what it could still meet
+    there are sets that are compared themselves.
+    """
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    names, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    labels, counts = np.unique(components, return_inverse=True, return_counts=True)[1:]
+    largest = np.flatnonzero(labels == counts.argmax())[0]
+    links, marked = [], np.zeros(len(names), np.int32)
+    for i in np.flatnonzero(labels != labels[largest]):
+        if labels[i] == labels[largest]:
+            continue
+        own = ids[starts[i]:starts[i] + sizes[i]]
+        marked[own] = 1
+        both = np.add.reduceat(marked[ids], starts)
+        marked[own] = 0
+        near = np.flatnonzero((100 * both >= share * (sizes + sizes[i] - both)) & (labels != labels[i]))
+        for j in near[np.unique(labels[near], return_index=True)[1]]:
+            links.append((i, j))
+            labels[labels == labels[j]] = labels[i]
+    return links
+
+
+def _settled(members: DataFrame, texts: DataFrame, width: int, share: int) -> DataFrame:
+    """Links (a, b) that join the components of open buckets.  Members are
+    compared inside the tasks, so no pair without a link becomes a row."""
+
+    def pack(batches):
+        for batch in _slices(batches):
+            packed = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["set_key", "shingles"])
 
-def _prefix_pairs(unsettled: DataFrame, texts: DataFrame, width: int, share: int) -> DataFrame:
-    """All pairs (a, b) of different components that can reach the similarity.
+    def settle(cell: pa.Table) -> pa.Table:
+        keys, components = (cell.column(k).to_numpy() for k in ("set_key", "component"))
+        sets = [np.frombuffer(s, np.uint64) for s in cell.column("shingles").to_pylist()]
+        found = np.array(joining_links(sets, components, share), np.int64).reshape(-1, 2)
+        return pa.table({"a": keys[found[:, 0]], "b": keys[found[:, 1]]})
 
-    If the first shingle that two sets share is the k-th of a set, all they
-    share lies from there on.  So sets that are similar enough share one of
-    their first shingles, and for the smaller set fewer of them count.
-    """
-    left = F.col("size") - F.col("place") + 1
-    firsts = stored(_open_shingles(unsettled, texts, width).where(100 * left >= share * F.col("size"))
-                    .withColumn("left", left).drop("place"), "first-shingles")
-    # Two sets of different components are never both in a shingle's largest one.
-    largest = firsts.groupBy("shingle", "component").count().groupBy("shingle").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
-    firsts = firsts.join(largest.where("components > 1"), "shingle").withColumn(
-        "inside", F.col("component") == F.col("largest")).select("shingle", "inside", "set_key", "component", "size", "left")
-    meets = F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(True), F.lit(False)))
-    small = firsts.where((100 + share) * F.col("left") >= 2 * share * F.col("size")).select(
-        "shingle", F.explode(meets).alias("inside"), F.col("set_key").alias("small"), F.col("component").alias("_component"),
-        F.col("size").alias("_size"), F.col("left").alias("_left"))
-    pairs = firsts.join(small, ["shingle", "inside"]).where(
-        (F.col("component") != F.col("_component")) & (F.struct("_size", "small") < F.struct("size", "set_key"))
-        & (100 * F.col("_size") >= share * F.col("size"))
-        & ((100 + share) * F.least("left", "_left") >= share * (F.col("size") + F.col("_size"))))
-    return pairs.select(F.least("small", "set_key").alias("a"), F.greatest("small", "set_key").alias("b")).distinct()
+    wanted = members.select("set_key").distinct()
+    sets = stored(texts.join(wanted, "set_key", "left_semi").select("set_key", "text").mapInArrow(
+        pack, "set_key long, shingles binary"), "shingle-sets")
+    # A fixed number of tasks: the work grows faster than the bytes by which they would be merged.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _dealt(members, sets).repartition(tasks, "bucket", "cell").groupBy("bucket", "cell").applyInArrow(
+        settle, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, share: int) -> DataFrame:
@@ -213,21 +253,17 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, share: int = 80) -> Da
     components = connected_components(links)
     named = wanted.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
-    open_buckets = shared.select("set_key", "bucket").join(named.select("set_key", "component"), "set_key") \
-        .groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    unsettled = stored(named.join(
-        shared.join(open_buckets, "bucket", "left_semi").select("set_key").distinct(), "set_key", "left_semi"),
-        "unsettled")
-    found = cut_lineage(_confirmed(_prefix_pairs(unsettled, texts, width, share), texts, width, share))
+    members = stored(_open_members(shared, named.select("set_key", "component")), "open-buckets")
+    found = cut_lineage(_settled(members, texts, width, share))
     components = connected_components(links.union(found))
 
-    members = sketches.select("doc_id", "n_shingles", "set_key")
+    rows = sketches.select("doc_id", "n_shingles", "set_key")
     joined = sets.select("set_key", F.col("doc_id").alias("first_id")).join(
         components.withColumnRenamed("node", "set_key"), "set_key", "left")
     joined = joined.withColumn("component", F.coalesce("component", "set_key"))
     names = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = joined.join(names, "component").select("set_key", "component_id")
-    out = members.join(named, "set_key", "left")
+    out = rows.join(named, "set_key", "left")
     alone = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return out.select("doc_id", "n_shingles", alone.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
