@@ -144,6 +144,15 @@ def test_shards_are_even_and_gapless(spark, docs, empty):
     assert byte_shards.shard_documents(empty).count() == 0
 
 
+def test_repeated_rows_spread_over_shards(spark):
+    table = spark.range(2000).selectExpr("if(id < 800, null, id) as doc_id", "if(id < 800, 'same text', concat('text ', id)) as text")
+    found = byte_shards.shard_documents(table, 8).collect()
+    sizes = [sum(len(r.text) + 1 for r in found if r.shard == k) for k in range(8)]
+    assert max(sizes) - min(sizes) < 0.03 * sum(sizes) / 8
+    for k in range(8):
+        assert sorted(r.slot for r in found if r.shard == k) == list(range(sum(r.shard == k for r in found)))
+
+
 def test_mix_meets_targets(docs, empty):
     found = source_mix.mix_documents(docs).toPandas()
     assert (found.taken <= 2 * found["size"]).all() and len(found) == len(rows())
@@ -185,11 +194,12 @@ def test_class_scores_beat_word_counts_on_held_out_texts(spark):
 
 def test_toxicity_reads_clauses(spark, empty):
     texts = [(1, "You are an idiot."), (2, "He said that nobody is an idiot."), (3, "A fine day."), (4, None),
-             (5, "I will kill you"), (6, "This kills time")]
+             (5, "I will kill you"), (6, "This kills time"), (7, "You are an 'idiot'."), (8, "You are an _idiot_.")]
     model = toxicity.fit_toxicity(empty, spark.createDataFrame([], "doc_id long, toxic int"))
     found = toxicity.score_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), model)
     score = {r.doc_id: r.toxicity for r in found.collect()}
     assert score[1] > score[2] > score[3] == score[4] == score[6] and score[5] > 0.3 > score[3]
+    assert score[1] == score[7] == score[8]
     assert toxicity.score_toxicity(empty, model).count() == 0
 
 
