@@ -158,6 +158,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
             for values in batch.column(1).to_pylist():
                 vector = np.array([np.nan] if values is None else [np.nan if x is None else x for x in values], kind)
                 usable = len(vector) and np.isfinite(vector).all() and vector.any()
+                if usable:  # a power of two: the direction stays exact, and no square overflows or vanishes
+                    vector = np.ldexp(vector, -np.frexp(np.abs(vector).max())[1])
                 packed.append(vector.tobytes() if usable else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["vec_id", "vector"])
 

@@ -27,6 +27,14 @@ def test_links_equal_all_pairs(spark, size):
     assert {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(table).collect()} == expected
 
 
+@pytest.mark.parametrize("scale", [1e-200, 1e200])
+def test_extreme_lengths_are_linked(spark, scale):
+    vectors = [(1, [3 * scale, 4 * scale]), (2, [3.3 * scale, 4 * scale]), (3, [-4.0, 3.0]), (4, [3.0, 4.0])]
+    found = link_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (2, 1), 2: (2, 1), 3: (0, 3), 4: (2, 1)}
+    assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
