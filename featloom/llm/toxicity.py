@@ -48,7 +48,7 @@ SCARCE_ROWS = 10
 SLICE_ROWS = 1000
 SYMBOLS = "ITPNRQO"
 _CLAUSE = re.compile(r"[.!?;:\n\r|]+")
-_WORD = re.compile(r"[\"“”«»]|[\w']+")
+_WORD = re.compile(r"[\"“”«»]|[^\W_]+(?:'[^\W_]+)*")
 
 
 @dataclass(frozen=True)
