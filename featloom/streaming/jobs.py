@@ -1,7 +1,8 @@
 """Streaming jobs over tables arriving as Parquet files.
 
 Sources are file streams over the data folder (a table's files are those named
-``<table>*.parquet``), so new files are picked up as they land.  Results are written per micro-batch
+``<table>*.parquet`` and those in folders of such names), so new files are picked up
+as they land.  Results are written per micro-batch
 with foreachBatch (update mode: only keys that changed) and tagged with the
 batch id; the current result is the latest version of every key.  No
 watermark is set: late rows must still count, so state keeps every key.
@@ -9,6 +10,8 @@ watermark is set: late rows must still count, so state keeps every key.
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +21,18 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from featloom.session import configure, output_dir
 from featloom.sources.tables import TABLE_SCHEMAS
 
+# Most batches that the files already present are dealt over.
+MAX_BATCHES = 8
+
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The table as a stream.  Unless files_per_batch is given, the files that are there
+    now are dealt over at most MAX_BATCHES batches, so many small files stay cheap."""
     configure(spark)
-    return (spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir))
+    schema, path = TABLE_SCHEMAS[name], f"{data_dir.rstrip('/')}/{name}*.parquet"
+    if files_per_batch is None:
+        files_per_batch = max(1, math.ceil(len(spark.read.schema(schema).parquet(path).inputFiles()) / MAX_BATCHES))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def run_versioned(result: DataFrame, path: str, mode: str = "update") -> None:

@@ -54,6 +54,16 @@ def test_loan_chain_stream_out_of_order_files(spark, small_dir, tmp_path):
     assert versions == 3
 
 
+def test_view_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    """Its part files do not name the table themselves."""
+    views = spark.sql("""SELECT * FROM VALUES (1L, TIMESTAMP '2024-05-01 10:00:00', 3, 1),
+        (1L, TIMESTAMP '2024-05-01 11:00:00', 4, 1), (2L, TIMESTAMP '2024-05-02 10:00:00', 3, 1)
+        AS t(uid, click_time, pid, param)""")
+    views.repartition(3).write.parquet(str(tmp_path / "page_views.parquet"))
+    days = S.page_view_daily_counts_stream(spark, str(tmp_path), out_path=str(tmp_path / "pv"))
+    assert sorted((r.uid, r.views, r.pages) for r in days.collect()) == [(1, 2, 2), (2, 1, 1)]
+
+
 def test_chain_frame_golden():
     import pandas as pd
     t = [pd.Timestamp(x, tz="UTC").value // 1000 for x in
