@@ -11,12 +11,13 @@ watermark is set: late rows must still count, so state keeps every key.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from featloom.session import configure, output_dir
 from featloom.sources.tables import TABLE_SCHEMAS
@@ -68,43 +69,51 @@ _LOAN_OUT = T.StructType([
     T.StructField("uid", T.LongType()), T.StructField("loan_time", T.TimestampType()),
     T.StructField("loan_amount", T.DoubleType()), T.StructField("plannum", T.IntegerType()),
     T.StructField("chain_no", T.IntegerType()), T.StructField("chain_total", T.DoubleType())])
-_LOAN_STATE = T.StructType([
-    T.StructField("t", T.ArrayType(T.LongType())), T.StructField("a", T.ArrayType(T.DoubleType())),
-    T.StructField("n", T.ArrayType(T.IntegerType()))])
-
-
-def chain_frame(uid: int, t_us: list, amount: list, term: list) -> pd.DataFrame:
-    """Chains of one borrower's loans: a loan starts a new chain when it begins
-    at or after the previous loan's time + its term in calendar months + 1 day."""
-    df = pd.DataFrame({"t": pd.to_datetime(pd.Series(t_us, dtype="int64"), unit="us", utc=True),
-                       "loan_amount": pd.Series(amount, dtype="float64"),
-                       "plannum": pd.Series(term, dtype="int32")})
-    df = df.sort_values(["t", "loan_amount", "plannum"], kind="mergesort").reset_index(drop=True)
-    ends = [ts + pd.DateOffset(months=int(n)) + pd.Timedelta(days=1) for ts, n in zip(df["t"], df["plannum"])]
-    new = [True] + [df["t"].iloc[i] >= ends[i - 1] for i in range(1, len(df))]
-    df["chain_no"] = pd.Series(new).cumsum().astype("int32")
-    df["chain_total"] = (5.0 ** df["loan_amount"] - 1.0).groupby(df["chain_no"]).cumsum()
-    df["uid"] = uid
-    return df.rename(columns={"t": "loan_time"})[["uid", "loan_time", "loan_amount", "plannum", "chain_no",
-                                                  "chain_total"]]
-
-
-def _chain_state(key, batches, state):
-    uid = int(key[0])
-    t, a, n = (list(state.get[0]), list(state.get[1]), list(state.get[2])) if state.exists else ([], [], [])
+
+
+def _add_months(t: np.ndarray, months: np.ndarray) -> np.ndarray:
+    """Times (datetime64[us]) moved by calendar months, at most to the last day of the month."""
+    first = t.astype("datetime64[M]")
+    day = t.astype("datetime64[D]") - first.astype("datetime64[D]")
+    to = first + months.astype("timedelta64[M]")
+    last = (to + 1).astype("datetime64[D]") - to.astype("datetime64[D]") - 1
+    return to.astype("datetime64[D]") + np.minimum(day, last) + (t - t.astype("datetime64[D]"))
+
+
+def chain_frame(uid, t_us, amount, term) -> pd.DataFrame:
+    """Chains of borrowers' loans (uid: one for all loans, or one for each): a loan starts
+    a new chain when it begins at or after the previous loan's time + its term in calendar
+    months + 1 day."""
+    df = pd.DataFrame({"uid": uid, "t": np.asarray(t_us, dtype="int64"), "loan_amount": np.asarray(amount, dtype="float64"),
+                       "plannum": np.asarray(term, dtype="int32")})
+    df = df.sort_values(["uid", "t", "loan_amount", "plannum"], ignore_index=True)
+    t = df["t"].to_numpy().astype("datetime64[us]")
+    ends = _add_months(t, df["plannum"].to_numpy()) + np.timedelta64(1, "D")
+    new = df["uid"].ne(df["uid"].shift()).to_numpy()
+    new[1:] |= t[1:] >= ends[:-1]
+    df["chain_no"] = pd.Series(new).groupby(df["uid"]).cumsum().astype("int32")
+    df["chain_total"] = (5.0 ** df["loan_amount"] - 1.0).groupby(new.cumsum()).cumsum()
+    df["loan_time"] = pd.to_datetime(df["t"], unit="us", utc=True)
+    return df[["uid", "loan_time", "loan_amount", "plannum", "chain_no", "chain_total"]]
+
+
+def _chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Chains of rows (uid, t, a, n), each with the lists of one borrower's loans."""
     for pdf in batches:
-        t += [int(x) for x in pdf["loan_time"].astype("int64") // 1000]
-        a += pdf["loan_amount"].astype(float).tolist()
-        n += pdf["plannum"].astype(int).tolist()
-    state.update((t, a, n))
-    yield chain_frame(uid, t, a, n)
+        if len(pdf):
+            yield chain_frame(np.repeat(pdf["uid"].to_numpy(), pdf["t"].map(len)),
+                              *[np.concatenate(pdf[c].to_list()) for c in ("t", "a", "n")])
 
 
 def loan_chain_stream(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Running chained loan totals per borrower, kept as loans arrive in any order."""
+    """Running chained loan totals per borrower, kept as loans arrive in any order.
+
+    The stream's state is each borrower's loans so far; the chains of those who
+    got new loans are laid out anew, many borrowers at a time."""
     loans = table_stream(spark, data_dir, "loans").where(F.col("loan_amount").isNotNull())
-    chains = loans.groupBy("uid").applyInPandasWithState(
-        _chain_state, _LOAN_OUT, _LOAN_STATE, "update", GroupStateTimeout.NoTimeout)
+    held = loans.groupBy("uid").agg(F.collect_list(F.struct(
+        F.unix_micros("loan_time").alias("t"), F.col("loan_amount").alias("a"), F.col("plannum").alias("n"))).alias("l"))
+    chains = held.select("uid", "l.t", "l.a", "l.n").mapInPandas(_chains, _LOAN_OUT)
     path = out_path or output_dir(spark, "loan_chains")
     run_versioned(chains, path)
     return latest(spark, path, ["uid"]).select("uid", "loan_time", "loan_amount", "plannum", "chain_no",

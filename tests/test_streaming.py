@@ -64,6 +64,23 @@ def test_view_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
     assert sorted((r.uid, r.views, r.pages) for r in days.collect()) == [(1, 2, 2), (2, 1, 1)]
 
 
+def test_loan_stream_reads_many_files_in_few_batches(spark, tmp_path):
+    loans = spark.sql("""SELECT * FROM VALUES (1L, TIMESTAMP '2024-01-31 10:00:00', 1D, 1),
+        (1L, TIMESTAMP '2024-03-01 09:59:59', 1D, 1), (1L, TIMESTAMP '2024-04-02 09:59:59', 1D, 1),
+        (2L, TIMESTAMP '2024-01-01 10:00:00', 2D, 3) AS t(uid, loan_time, loan_amount, plannum)""")
+    for _ in range(3):
+        loans.where("uid = 2").repartition(1).write.mode("append").parquet(str(tmp_path / "loans.parquet"))
+    for day in ("2024-04-02", "2024-01-31", "2024-03-01") * 3:
+        loans.where(f"uid = 1 AND to_date(loan_time) = '{day}'").coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "loans.parquet"))
+    chains = S.loan_chain_stream(spark, str(tmp_path), out_path=str(tmp_path / "lc"))
+    got = [(r.uid, r.chain_no, round(r.chain_total, 6)) for r in chains.orderBy("uid", "loan_time", "chain_total").collect()]
+    assert got == [(1, 1, 4.0 * n) for n in range(1, 7)] + [(1, 2, 4.0 * n) for n in range(1, 4)] + [
+        (2, 1, 24.0 * n) for n in range(1, 4)]
+    batches = spark.read.parquet(str(tmp_path / "lc" / "versions")).select("_batch").distinct().count()
+    assert 1 < batches <= S.MAX_BATCHES
+
+
 def test_chain_frame_golden():
     import pandas as pd
     t = [pd.Timestamp(x, tz="UTC").value // 1000 for x in
