@@ -71,13 +71,13 @@ def trailing_counts(df: DataFrame, keys: Sequence[str], ts: str, windows: dict[s
            .where(F.col("_seg") <= reach).drop("_s0").withColumn("_ctx", F.lit(True)))
     both = own.unionByName(ctx).repartition(*keys, "_seg")
     out = both
-    for name, secs in windows.items():
-        span = secs * MICROS_PER_SECOND
-        w_all = Window.partitionBy(*keys, "_seg").orderBy("_t").rangeBetween(-span, 0)
-        out = out.withColumn(f"cnt_{name}", F.count(F.lit(1)).over(w_all) - 1)
-        if sub_keys:
-            w_sub = Window.partitionBy(*keys, *sub_keys, "_seg").orderBy("_t").rangeBetween(-span, 0)
-            out = out.withColumn(f"match_{name}", F.count(F.lit(1)).over(w_sub) - 1)
+    groups = {"cnt": [*keys, "_seg"]} | ({"match": [*keys, *sub_keys, "_seg"]} if sub_keys else {})
+    for kind, group in groups.items():
+        # Two running counts cost one step a row; a sliding frame is counted anew for every row.
+        upto = lambda end: F.count(F.lit(1)).over(
+            Window.partitionBy(*group).orderBy("_t").rangeBetween(Window.unboundedPreceding, end))
+        out = out.select("*", *[(upto(0) - upto(-secs * MICROS_PER_SECOND - 1) - 1).alias(f"{kind}_{name}")
+                                for name, secs in windows.items()])
     return out.where(~F.col("_ctx")).drop("_rid", "_t", "_seg", "_ctx")
 
 
