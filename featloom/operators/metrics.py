@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featloom.operators.ordering import prefix_sums
+from featloom.session import cut_lineage
 
 
 def sigmoid(x: Column) -> Column:
@@ -24,11 +25,12 @@ def roc_points(df: DataFrame, score: str = "score", label: str = "label") -> Dat
     form one step.  auc is the trapezoid area under the points, in every row.
     """
     spark = df.sparkSession
-    counts = (df.select(F.col(score).cast("double").alias("score"),
-                        F.col(label).cast("int").alias("_y"))
-              .groupBy("score")
-              .agg(F.count_if(F.col("_y") == 1).alias("_pos"),
-                   F.count_if(F.col("_y") != 1).alias("_neg")))
+    # Stored, since several passes follow and the scores may come from a model.
+    counts = cut_lineage(df.select(F.col(score).cast("double").alias("score"),
+                                   F.col(label).cast("int").alias("_y"))
+                         .groupBy("score")
+                         .agg(F.count_if(F.col("_y") == 1).alias("_pos"),
+                              F.count_if(F.col("_y") != 1).alias("_neg")))
     totals = counts.agg(F.sum("_pos").alias("p"), F.sum("_neg").alias("n")).collect()[0]
     p, n = float(totals["p"] or 0), float(totals["n"] or 0)
     cum = prefix_sums(counts, ["score"], ["_pos", "_neg"], descending=True)
