@@ -14,6 +14,8 @@ import os
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 
@@ -23,7 +25,9 @@ ENTRY_BYTES = 130
 WORD_END = "</w>"
 # Latin-1 characters other than controls and white space.
 _PLAIN = regex.compile(r"[!-~\xa1-\xff]+")
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_NOT_PLAIN = "[^!-~\xa1-\xff]|<\\|"
+_PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+_PIECES = regex.compile(_PIECE_PATTERN)
 _SPLIT = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
 
 
@@ -101,6 +105,35 @@ class WordEncoder:
                 self.known[word] = np.array(ids, np.int32).tobytes()
         self.bytes_known += sum(len(w) + len(self.known[w]) + ENTRY_BYTES for w in new)
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end and the n + 1 offsets; null is empty.
+
+        Each distinct word is encoded once, so many texts at a time cost less."""
+        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        placed = words.flatten().dictionary_encode()
+        distinct = placed.dictionary
+        other = pc.match_substring_regex(distinct, _NOT_PLAIN).to_numpy(zero_copy_only=False) | (self.bulk is None)
+        plain, rest = distinct.filter(pa.array(~other)), distinct.filter(pa.array(other)).to_pylist()
+        ids, ends = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        if len(plain):
+            ended = pc.replace_substring_regex(pc.utf8_lower(plain.cast(pa.string())), _PIECE_PATTERN, "\\0\x01")
+            text = pc.binary_join(pa.ListArray.from_arrays([0, len(ended)], ended), "\n")[0].as_py()
+            ids = self.bulk.encode_to_numpy(text).astype(np.int32)
+            breaks = np.flatnonzero(ids == self.newline)
+            ids, ends = np.delete(ids, breaks), np.append(breaks - np.arange(len(breaks)), len(ids) - len(breaks))
+        if rest:
+            rest = [w.encode() for w in rest]
+            self.learn({w for w in rest if w})
+            coded = [self.known[w] if w else b"" for w in rest]
+            ends = np.append(ends, len(ids) + np.cumsum([len(c) // 4 for c in coded]))
+            ids = np.append(ids, np.frombuffer(b"".join(coded), np.int32))
+        lists = pa.LargeListArray.from_arrays(pa.array(np.append(0, ends), pa.int64()), pa.array(ids))
+        place = np.empty(len(distinct), np.int64)
+        place[np.append(np.flatnonzero(~other), np.flatnonzero(other))] = np.arange(len(distinct))
+        lists = lists.take(pa.array(place[placed.indices.to_numpy()]))
+        bounds = words.offsets.to_numpy()
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[bounds - bounds[0]]
+
     def decode(self, ids: np.ndarray) -> str:
         """The library's decode(ids, skip_special_tokens=False)."""
         if self.tokenizer.decoder is None:

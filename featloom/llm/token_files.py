@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featloom.llm.bpe_chunks import encode_documents
 from featloom.llm.storage import stored
+from featloom.llm.subwords import word_encoder
 from featloom.session import configure, output_dir
 
 END_ID = 1
+# Text encoded at a time: its distinct words are encoded once.
+GROUP_BYTES = 12 << 20
+PACKED_ROWS = 1000
 WRITE_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",  # delta encoding where there is no dictionary
     "parquet.enable.dictionary": "false",
@@ -33,6 +37,19 @@ WRITE_OPTIONS = {
 }
 
 
+def grouped(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of batches in groups that reach about size bytes."""
+    held, total = [], 0
+    for batch in batches:
+        held.append(batch)
+        total += batch.nbytes
+        if total >= size:
+            yield pa.concat_batches(held)
+            held, total = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = END_ID) -> None:
     """Encode docs (doc_id, text) and write them under path, which must be new.
 
@@ -41,23 +58,38 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     as empty; rows without a doc_id come first; rows may share a doc_id.
     """
 
+    def encode(batches):
+        encoder = word_encoder(tokenizer_file)
+        kind = np.uint16 if max(len(encoder.tokens), end_id + 1) <= 1 << 16 else np.int32
+        for group in grouped(batches, GROUP_BYTES):
+            flat, bounds = encoder.encode(group.column(1))
+            flat = np.insert(flat, bounds[1:], end_id).astype(kind)
+            bounds = (bounds + np.arange(len(bounds))) * flat.itemsize
+            packed = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(group), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(flat)])
+            for start in range(0, len(group), PACKED_ROWS):
+                part = slice(start, start + PACKED_ROWS)
+                yield pa.RecordBatch.from_arrays(
+                    [group.column(0)[part], pa.array(np.diff(bounds)[part] // flat.itemsize), packed[part].cast(pa.binary())],
+                    ["doc_id", "n_tokens", "packed"])
+
     def place(batches):
         part, position = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = batch.column(1)
-            bounds = ids.offsets.to_numpy().astype(np.int64)
-            flat = np.insert(ids.values.to_numpy()[bounds[0]:bounds[-1]], bounds[1:] - bounds[0], end_id)
-            bounds = bounds - bounds[0] + np.arange(len(bounds))
+            counts = batch.column(1).to_numpy()
+            raw = b"".join(batch.column(2).to_pylist())
+            flat = np.frombuffer(raw, np.uint16 if len(raw) == 2 * counts.sum() else np.int32).astype(np.int32)
+            bounds = np.append(0, np.cumsum(counts))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(batch), part, np.int32)), pa.array(bounds[:-1] + position), batch.column(0),
-                 pa.array(np.diff(bounds)),
-                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat.astype(np.int32)))],
+                 batch.column(1), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))],
                 ["part", "local_start", "doc_id", "n_tokens", "ids"])
             position += int(bounds[-1])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    # Encoding and sorting never share a task, nor their memory.
-    coded = stored(encode_documents(texts, tokenizer_file).select("doc_id", "ids"), "unsorted-ids")
+    # Encoding and sorting never share a task, nor their memory.  Between them ids are
+    # packed in two bytes each if the vocabulary allows it.
+    coded = stored(texts.mapInArrow(encode, "doc_id long, n_tokens long, packed binary"), "unsorted-ids")
     coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(place, "part int, local_start long, doc_id long, n_tokens long, ids array<int>") \
         .write.options(**WRITE_OPTIONS).parquet(path)
 

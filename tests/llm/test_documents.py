@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -79,6 +80,25 @@ def test_token_files_hold_all_ids_in_order(spark, docs, tmp_path):
     assert all(r.ids[-1] == token_files.END_ID and len(r.ids) == r.n_tokens for r in found)
 
 
+def test_words_of_many_texts_encode_as_the_library_does():
+    library, encoder = Tokenizer.from_file(TOKENIZER), bpe_chunks.word_encoder(TOKENIZER)
+    texts = [t for _, t, *_ in rows()] + ["IT'S \xb2\xbd\xaa x\xadY\xb5 \xd7\xc0", " \x0b\x1c\xa0z", "\u2028 \u0130I"]
+    for part in (pa.array(texts), pa.array(texts)[3:9], pa.array(["\u4e2d"]), pa.array([None, ""]), pa.array([], pa.string())):
+        ids, bounds = encoder.encode(part)
+        found = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+        assert found == [library.encode(t or "", add_special_tokens=False).ids for t in part.to_pylist()]
+
+
+def test_ids_are_packed_before_they_are_sorted(spark, docs, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(token_files, "stored", lambda df, name: kept.append(df.localCheckpoint()) or kept[0])
+    token_files.write_token_files(docs, TOKENIZER, str(tmp_path / "t"))
+    library = Tokenizer.from_file(TOKENIZER)
+    expected = Counter((i, *library.encode(t or "", add_special_tokens=False).ids, 1) for i, t, *_ in rows())
+    assert Counter((r.doc_id, *r.ids) for r in token_files.read_token_files(spark, str(tmp_path / "t")).collect()) == expected
+    assert all(len(r.packed) == 2 * r.n_tokens for r in kept[0].collect())
+
+
 def test_exact_copies_equal_plain_grouping(docs, empty):
     groups = {}
     for i, text, *_ in rows():
