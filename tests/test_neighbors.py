@@ -44,3 +44,20 @@ def test_share_of_compared_pairs_falls_with_size(spark):
         near = tree.near_leaves(first.select(*cols, "bound")).join(sizes, F.col("node") == F.col("leaf"))
         shares.append(near.agg(F.sum("count")).first()[0] / (300 * n))
     assert shares[1] < 0.4 * shares[0]
+
+
+def test_few_rows_move_for_each_query(spark):
+    from pyspark.sql import functions as F
+    from featloom.operators.neighbors import NeighborTree
+    cols = [f"x{k}" for k in range(6)]
+    draw = lambda n, seed: spark.range(n).select("id", *[F.randn(seed + k).alias(c) for k, c in enumerate(cols)])
+    tree, qs = NeighborTree(draw(50_000, 1), cols, F.struct("id")), draw(500, 20).select(*cols)
+    first = tree.closest(qs.withColumn("leaf", tree.leaf())).withColumn("bound", F.col("found.d2"))
+    assert tree.near_leaves(first.select(*cols, "bound")).count() < 30 * 500
+
+
+def test_coordinates_that_are_no_numbers_hide_no_neighbour(spark):
+    from featloom.operators.neighbors import nearest
+    refs = spark.createDataFrame([(1, 0.0, float("nan")), (2, 5.0, 5.0), (3, float("inf"), 0.0)], "id long, a double, b double")
+    qs = spark.createDataFrame([(1, 0.0, 0.0), (2, float("nan"), 0.0)], "id long, a double, b double")
+    assert {r[0]: r[1] for r in nearest(qs, refs, "id", ["a", "b"]).collect()} == {1: 2, 2: 1}
