@@ -59,12 +59,16 @@ def mean_abs_dev(df: DataFrame, keys: Sequence[str], x: Column | str,
 
 
 def group_moments(df: DataFrame, keys: Sequence[str], x: Column | str,
-                  prefix: str = "", with_mad: bool = True) -> DataFrame:
-    """cnt, sum, min, max, mean, median, std, skew, kurt (and mad) of x per group."""
+                  prefix: str = "", with_mad: bool = True, with_median: bool = True) -> DataFrame:
+    """cnt, sum, min, max, mean, std, skew, kurt (and median, mad) of x per group.
+    Groups without a number are left out."""
     x = F.col(x) if isinstance(x, str) else x
     rows = df.select(*keys, x.alias("_x")).where(F.col("_x").isNotNull())
     out = finish_moments(rows.groupBy(*keys).agg(*moment_columns(F.col("_x"), prefix)), prefix)
-    out = out.join(group_quantile(rows, keys, "_x", 0.5, f"{prefix}median"), list(keys))
+    if with_median:
+        out = out.join(group_quantile(rows, keys, "_x", 0.5, f"{prefix}median"), list(keys))
+    else:
+        out = out.where(~F.isnan(f"{prefix}min"))  # NaN is above all numbers
     if with_mad:
         out = out.join(mean_abs_dev(rows, keys, "_x", f"{prefix}mad"), list(keys))
     return out

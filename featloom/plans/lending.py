@@ -48,6 +48,13 @@ def _spine(borrowers: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- amounts
 
+def amount_moments(loans: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Count, sum, extremes, mean and deviation of decoded history amounts per uid,
+    from one pass over the loans."""
+    m = group_moments(history_loans(loans, cutoff), ["uid"], "A", with_mad=False, with_median=False)
+    return m.select("uid", "cnt", *[enc(F.col(c)).alias(c) for c in ("sum", "min", "max", "mean")], "std")
+
+
 def amount_stats(loans: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Basic and shape statistics of decoded history amounts per uid."""
     hist = history_loans(loans, cutoff)

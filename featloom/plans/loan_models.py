@@ -136,7 +136,7 @@ def borrower_features(t: dict, cutoff: str) -> DataFrame:
     b, lo, pu, pv = t["borrowers"], t["loans"], t["purchases"], t["page_views"]
     blocks = [
         lending.lookback(b, lo, cutoff),
-        lending.amount_stats(lo, cutoff).select("uid", *[F.col(c).alias(f"amt_{c}") for c in
+        lending.amount_moments(lo, cutoff).select("uid", *[F.col(c).alias(f"amt_{c}") for c in
                                                           ("cnt", "sum", "max", "mean", "std")]),
         lending.term_stats(lo, cutoff),
         lending.pressure(lo, cutoff).select("uid", "pressure_0", "pressure_1", "balance_0", "balance_1"),
@@ -172,7 +172,7 @@ def loan_demand_forecast(spark: SparkSession, data_dir: str, out_path: str | Non
     asm = VectorAssembler(inputCols=feats, outputCol="vec")
     train = training_table(asm.transform(train).withColumn("_hold", unit_hash(F.col("uid"), F.col("cutoff")) < 0.2))
     params = dict(labelCol="label", featuresCol="vec", maxIter=30, maxDepth=4, stepSize=0.1, seed=SEED)
-    check = GBTRegressor(**params).fit(train.where(~F.col("_hold")))
+    check, model = parallel_fits(GBTRegressor(**params).fit, [train.where(~F.col("_hold")), train])
     held = check.transform(train.where("_hold"))
     mean_label = train.where(~F.col("_hold")).agg(F.avg("label")).first()[0]
     report = held.agg(F.sqrt(F.avg(F.pow(F.greatest("prediction", F.lit(0.0)) - F.col("label"), 2))).alias("rmse"),
@@ -180,7 +180,6 @@ def loan_demand_forecast(spark: SparkSession, data_dir: str, out_path: str | Non
                       F.count(F.lit(1)).alias("rows"))
     path = out_path or output_dir(spark, "loan_forecast")
     report.write.mode("overwrite").parquet(f"{path}/holdout_report")
-    model = GBTRegressor(**params).fit(train)
     score = asm.transform(borrower_features(t, DEFAULT_CUTOFF))
     pred = model.transform(score).select("uid", F.greatest(F.coalesce("prediction", F.lit(0.0)), F.lit(0.0))
                                          .alias("prediction"))

@@ -52,3 +52,16 @@ def test_samples_job_writes_names_and_lines(spark, small_dir):
     names = spark.read.parquet(f"{path}/feature_names")
     assert names.select("feature_id").distinct().count() == names.count()
     assert spark.read.text(f"{path}/libsvm").count() == out.count()
+
+
+def test_amount_features_need_one_pass_over_the_loans(spark):
+    from featloom.plans.lending import amount_moments, amount_stats
+    nan = float("nan")
+    # Made-up loans: one borrower has no amount that is a number, one has one beside it.
+    amounts = {1: [5.0, 6.0, 6.5], 2: [nan], 3: [nan, 4.0], 4: [None], 5: [7.0]}
+    loans = spark.createDataFrame([(u, a) for u, own in amounts.items() for a in own], "uid long, loan_amount double").selectExpr(
+        "uid", "timestamp '2024-06-01' as loan_time", "loan_amount", "3 as plannum")
+    found, cols = amount_moments(loans), ["uid", "cnt", "sum", "min", "max", "mean", "std"]
+    assert sorted(map(str, found.select(cols).collect())) == sorted(map(str, amount_stats(loans).select(cols).collect()))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
