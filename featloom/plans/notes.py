@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from featloom.functions.hashing import unit_hash
 from featloom.operators.ordering import row_positions
 from featloom.session import configure, output_dir
+from featloom.sources.note_files import read_note_files, write_note_files
 from featloom.sources.tables import read_table
 
 # Sentence terminators (a line break also ends a sentence) and dropped characters.
@@ -212,23 +213,21 @@ def ann_lines(spans: DataFrame) -> DataFrame:
 
 
 def write_standoff(texts: DataFrame, spans: DataFrame, path: str) -> None:
-    """One folder per note holding its text file and its annotation file."""
-    texts.select("doc_id", "text").repartition("doc_id").write.mode("overwrite").partitionBy("doc_id").text(
-        f"{path}/txt")
-    (ann_lines(spans).repartition("doc_id").sortWithinPartitions("doc_id", "start_pos", "ann_id")
-     .select("doc_id", "line").write.mode("overwrite").partitionBy("doc_id").text(f"{path}/ann"))
+    """A text file and an annotation file for each note, in folders that must not exist yet."""
+    write_note_files(texts.select("doc_id", F.col("text").alias("line")), f"{path}/txt", ".txt")
+    write_note_files(ann_lines(spans), f"{path}/ann", ".ann", ["start_pos", "ann_id"])
 
 
 def read_standoff(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read notes and spans written by ``write_standoff``."""
-    txt = spark.read.text(f"{path}/txt", wholetext=True)
     # the writer ends each file with one line break after the text
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    texts = txt.select(F.col("doc_id").cast("long"), body.alias("text"))
-    ann = spark.read.text(f"{path}/ann").where(F.col("value") != "")
+    texts = read_note_files(spark, f"{path}/txt", ".txt").select(
+        "doc_id", F.expr("substring(value, 1, length(value) - 1)").alias("text"))
+    ann = read_note_files(spark, f"{path}/ann", ".ann").select(
+        "doc_id", F.explode(F.split("value", "\r\n|\r|\n")).alias("value")).where(F.col("value") != "")
     parts = F.split("value", "\t", 3)
     head = F.split(F.get(parts, 1), " ")
-    spans = ann.select(F.col("doc_id").cast("long"), F.get(parts, 0).alias("ann_id"),
+    spans = ann.select("doc_id", F.get(parts, 0).alias("ann_id"),
                        F.get(head, 0).alias("entity_type"), F.get(head, 1).cast("int").alias("start_pos"),
                        F.get(head, 2).cast("int").alias("end_pos"), F.get(parts, 2).alias("span"))
     return texts, spans

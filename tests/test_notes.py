@@ -120,3 +120,19 @@ def test_augment_bounds(spark, small_dir):
     assert out.select("epoch").distinct().count() == N.AUGMENT_EPOCHS
     j = out.join(base.select("doc_id", "ann_id", F.col("entity_type").alias("t0")), ["doc_id", "ann_id"])
     assert j.where(F.col("entity_type") != F.col("t0")).count() == 0
+
+
+def test_standoff_keeps_one_file_per_note(spark, tmp_path):
+    # Notes made up for the test: line breaks inside and at the end, and no spans.
+    texts = spark.createDataFrame([(7, "ab cd\r\n\n"), (1007, "ef"), (12, "")], "doc_id long, text string")
+    spans = spark.createDataFrame([(7, "T2", "X", 3, 5, "cd"), (7, "T1", "X", 0, 2, "ab"), (1007, "T1", "Y", 0, 2, "ef")],
+                                  "doc_id long, ann_id string, entity_type string, start_pos int, end_pos int, span string")
+    path = tmp_path / "standoff"
+    N.write_standoff(texts, spans, str(path))
+    assert sorted(p.name for p in path.glob("**/*") if p.is_file()) == ["1007.ann", "1007.txt", "12.txt", "7.ann", "7.txt"]
+    assert (path / "ann/7/7.ann").read_text() == "T1\tX 0 2\tab\nT2\tX 3 5\tcd\n"
+    back_texts, back_spans = N.read_standoff(spark, str(path))
+    assert sorted(back_texts.collect()) == sorted(texts.collect())
+    assert sorted(back_spans.collect()) == sorted(spans.collect())
+    with pytest.raises(FileExistsError):
+        N.write_standoff(texts, spans, str(path))
