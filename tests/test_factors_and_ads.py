@@ -1,5 +1,7 @@
 """Latent factors, activity tensors and the factorization machine."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from featloom.functions.hashing import unit_hash
@@ -44,3 +46,17 @@ def test_every_level_has_its_own_id(spark, small_dir):
     ids = ad_models.level_ids(ads).collect()
     values = ads.select(*[F.count_distinct(f) for f in ad_models.FM_FIELDS]).first()
     assert sorted(r.id for r in ids) == list(range(sum(values)))
+
+
+def test_weights_settle_where_slope_meets_penalty(spark):
+    # Impressions made up for the test: id 0 trades often, id 1 seldom, id 2 is not trained on.
+    rows = [(float(i % 10 < (4 if v == 0 else 1)), True, True, v) for v in (0, 1) for i in range(100)]
+    table = spark.createDataFrame([*rows, (None, False, False, 2)], "label double, _in_inner boolean, _in_full boolean, item_id int")
+    size, base = ad_models._base_scores(table)
+    assert size == {"inner": 200, "full": 200}
+    found = {r.item_id: r for r in ad_models.fit_factor_model(table, size, base, ["item_id"]).collect()}
+    for k, penalty in enumerate(ad_models.PENALTIES):
+        for v, trades in ((0, 40), (1, 10)):
+            score = found[v][f"lin_full{k}"]
+            assert abs(trades - 100 / (1 + math.exp(-score)) - penalty * 200 * (score - base["full"])) < 0.01
+        assert found[2][f"lin_full{k}"] == base["full"]
