@@ -7,6 +7,8 @@ running counts in descending score order use the bucketed prefix sums of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,22 @@ def binary_auc(df: DataFrame, score: str = "score", label: str = "label") -> flo
     return None if row is None else row[0]
 
 
+def grouped_auc(df: DataFrame, group_cols: Sequence[str], score: str = "score",
+                label: str = "label") -> dict[tuple, float | None]:
+    """Area under the ROC curve of every group (None where a class is missing), all
+    groups in the same passes; tied scores form one step."""
+    # Stored, since several passes follow and the scores may come from a model.
+    counts = cut_lineage(df.groupBy(*group_cols, F.col(score).cast("double").alias("score"))
+                         .agg(F.count_if(F.col(label) == 1).alias("_pos"),
+                              F.count_if(F.col(label) != 1).alias("_neg")))
+    cum = prefix_sums(counts, ["score"], ["_pos"], group_cols, descending=True)
+    # Twice the pairs in right order, as whole numbers: equal rankings get equal areas.
+    area = F.sum((F.col("_neg") * (2 * F.col("_pos_cum") - F.col("_pos"))).cast("decimal(38,0)"))
+    rows = cum.groupBy(*group_cols).agg(F.sum("_pos").alias("p"), F.sum("_neg").alias("n"), area.alias("area")).collect()
+    return {tuple(r[c] for c in group_cols): int(r["area"]) / (2 * r["p"] * r["n"]) if r["p"] and r["n"] else None
+            for r in rows}
+
+
 def log_loss(p: Column, y: Column, eps: float = 1e-15) -> Column:
     """Per-row log loss of probability p for label y, p clipped to [eps, 1 - eps]."""
     q = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
