@@ -94,6 +94,32 @@ def test_tag_spans_need_a_begin(spark):
     assert got == [(1, 3, "A"), (4, 5, "B")]
 
 
+def test_tag_spans_of_odd_rows(spark):
+    """Missing tags go on with a run, repeated sentences are read as one, and a gap ends a run."""
+    rows = [(1, 1, ["B-A", None, "I-A", "B-A", "O", "I-A"]), (2, 1, ["B-A", "I-A", "O", "O", "I-A"]),
+            (2, 1, ["B-A", "I-A", "O", "O", "I-A"]), (None, 1, ["O", "B-A"]), (3, 1, []), (4, 1, None)]
+    df = spark.createDataFrame(rows, "doc_id long, sent_no int, tags array<string>")
+    got = sorted(((r["doc_id"] or 0), r["start"], r["end"], r["type"]) for r in N.tag_spans(df).collect())
+    assert got == [(0, 1, 2, "A"), (1, 0, 2, "A"), (1, 3, 4, "A"), (2, 0, 1, "A"), (2, 0, 2, "A")]
+
+
+def test_span_scores_compute_each_input_once(spark):
+    """Both inputs are read in one pass; spans without a document count but match none."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(1, 1, ["B-A", "I-A", "O", "B-B"]), (None, 1, ["B-A"])]
+    gold, pred = (spark.createDataFrame(spark.sparkContext.parallelize(x, 1).map(counted),
+                                        "doc_id long, sent_no int, tags array<string>")
+                  for x in (rows, [(1, 1, ["B-A", "I-A", "O", "O"]), rows[1]]))
+    r = N.span_scores(gold, pred).first()
+    assert (r["precision"], r["recall"]) == (1 / 2, 1 / 3)
+    assert read.value == 4
+
+
 def test_rewrite_writes_checked_spans(spark, tmp_path):
     texts = spark.createDataFrame([(1, "ab cd ef.")], "doc_id long, text string")
     spans = spark.createDataFrame([(1, "T1", "X", 0, 2, "ab", "wxyz"), (1, "T2", "X", 6, 8, "ef", "ef")],
