@@ -48,9 +48,13 @@ def run_versioned(result: DataFrame, path: str, mode: str = "update") -> None:
     q.awaitTermination()
 
 
-def latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Rows of the latest batch that touched each key."""
+def latest(spark: SparkSession, path: str, keys: list[str], one_row: bool = False) -> DataFrame:
+    """Rows of the latest batch that touched each key.  With one_row, a batch holds at
+    most one row of a key, so one grouping finds them without a join."""
     rows = spark.read.parquet(f"{path}/versions")
+    if one_row:
+        values = [F.max_by(c, "_batch").alias(c) for c in rows.columns if c not in (*keys, "_batch")]
+        return rows.dropna(subset=keys).groupBy(*keys).agg(*values)
     last = rows.groupBy(*keys).agg(F.max("_batch").alias("_batch"))
     return rows.join(last, [*keys, "_batch"]).drop("_batch")
 
@@ -62,7 +66,7 @@ def page_view_daily_counts_stream(spark: SparkSession, data_dir: str, out_path:
         F.count(F.lit(1)).alias("views"), F.size(F.collect_set("pid")).cast("bigint").alias("pages"))
     path = out_path or output_dir(spark, "page_view_daily_counts")
     run_versioned(counts, path)
-    return latest(spark, path, ["uid", "day"]).select("uid", "day", "views", "pages")
+    return latest(spark, path, ["uid", "day"], one_row=True).select("uid", "day", "views", "pages")
 
 
 _LOAN_OUT = T.StructType([

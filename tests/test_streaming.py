@@ -54,6 +54,22 @@ def test_loan_chain_stream_out_of_order_files(spark, small_dir, tmp_path):
     assert versions == 3
 
 
+def test_latest_counts_need_no_join(spark, small_dir, tmp_path):
+    days = S.page_view_daily_counts_stream(spark, small_dir, out_path=str(tmp_path / "pv"))
+    plan = days._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "Join" not in plan
+
+
+def test_latest_rows_are_the_same_with_and_without_a_join(spark, tmp_path):
+    """Rows without a key are left out, and a missing value can be the latest one."""
+    spark.createDataFrame([(1, "a", 5, 0), (1, "a", None, 2), (1, "b", 3, 1), (2, "a", 4, 0), (2, "a", 6, 1),
+                           (None, "a", 1, 0), (3, None, 1, 2)],
+                          "uid long, day string, views long, _batch int").write.parquet(str(tmp_path / "versions"))
+    for one_row in (True, False):
+        rows = S.latest(spark, str(tmp_path), ["uid", "day"], one_row=one_row).collect()
+        assert {(r.uid, r.day, r.views) for r in rows} == {(1, "a", None), (1, "b", 3), (2, "a", 6)} and len(rows) == 3
+
+
 def test_view_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
     """Its part files do not name the table themselves."""
     views = spark.sql("""SELECT * FROM VALUES (1L, TIMESTAMP '2024-05-01 10:00:00', 3, 1),
