@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,6 +74,8 @@ _LOAN_OUT = T.StructType([
     T.StructField("uid", T.LongType()), T.StructField("loan_time", T.TimestampType()),
     T.StructField("loan_amount", T.DoubleType()), T.StructField("plannum", T.IntegerType()),
     T.StructField("chain_no", T.IntegerType()), T.StructField("chain_total", T.DoubleType())])
+_LOAN_ARROW = pa.schema([("uid", pa.int64()), ("loan_time", pa.timestamp("us", "UTC")), ("loan_amount", pa.float64()),
+                         ("plannum", pa.int32()), ("chain_no", pa.int32()), ("chain_total", pa.float64())])
 
 
 def _add_months(t: np.ndarray, months: np.ndarray) -> np.ndarray:
@@ -101,12 +104,14 @@ def chain_frame(uid, t_us, amount, term) -> pd.DataFrame:
     return df[["uid", "loan_time", "loan_amount", "plannum", "chain_no", "chain_total"]]
 
 
-def _chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains of rows (uid, t, a, n), each with the lists of one borrower's loans."""
-    for pdf in batches:
-        if len(pdf):
-            yield chain_frame(np.repeat(pdf["uid"].to_numpy(), pdf["t"].map(len)),
-                              *[np.concatenate(pdf[c].to_list()) for c in ("t", "a", "n")])
+    for batch in batches:
+        if batch.num_rows:
+            uid, *lists = batch.columns
+            chains = chain_frame(np.repeat(uid.to_numpy(zero_copy_only=False), lists[0].value_lengths()),
+                                 *[x.flatten().to_numpy(zero_copy_only=False) for x in lists])
+            yield pa.RecordBatch.from_pandas(chains, _LOAN_ARROW, preserve_index=False)
 
 
 def loan_chain_stream(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -117,7 +122,7 @@ def loan_chain_stream(spark: SparkSession, data_dir: str, out_path: str | None =
     loans = table_stream(spark, data_dir, "loans").where(F.col("loan_amount").isNotNull())
     held = loans.groupBy("uid").agg(F.collect_list(F.struct(
         F.unix_micros("loan_time").alias("t"), F.col("loan_amount").alias("a"), F.col("plannum").alias("n"))).alias("l"))
-    chains = held.select("uid", "l.t", "l.a", "l.n").mapInPandas(_chains, _LOAN_OUT)
+    chains = held.select("uid", "l.t", "l.a", "l.n").mapInArrow(_chains, _LOAN_OUT)
     path = out_path or output_dir(spark, "loan_chains")
     run_versioned(chains, path)
     return latest(spark, path, ["uid"]).select("uid", "loan_time", "loan_amount", "plannum", "chain_no",

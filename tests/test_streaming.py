@@ -97,6 +97,17 @@ def test_loan_stream_reads_many_files_in_few_batches(spark, tmp_path):
     assert 1 < batches <= S.MAX_BATCHES
 
 
+def test_chains_take_and_give_arrow_batches():
+    """Lists of several borrowers, read from the middle of a larger batch."""
+    import pyarrow as pa
+    day = 86_400_000_000
+    batch = pa.RecordBatch.from_pydict({"uid": [9, 2, 1], "t": [[0], [40 * day, 0], [5 * day]],
+                                        "a": [[1.0], [1.0, 2.0], [1.0]], "n": [[1], [1, 1], [1]]}).slice(1)
+    out, = S._chains(iter([batch]))
+    rows = [(r["uid"], r["loan_time"].day, r["chain_no"], round(r["chain_total"], 6)) for r in out.to_pylist()]
+    assert rows == [(1, 6, 1, 4.0), (2, 1, 1, 24.0), (2, 10, 2, 4.0)]
+
+
 def test_chain_frame_golden():
     import pandas as pd
     t = [pd.Timestamp(x, tz="UTC").value // 1000 for x in
